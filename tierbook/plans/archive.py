@@ -137,3 +137,17 @@ SELECT file_name, line_no, status,
        CASE WHEN status = 'accepted' THEN TRY_CAST(p[3] AS BIGINT) END AS redeemed
 FROM s
 """
+
+# Report text of one tier in DuckDB, with the percentage rounded half up in integer hundredths.
+SUMMARY_SQL = """'AnzahlKunden: ' || CAST(count(*) AS VARCHAR) || ', SummePunkte: ' || CAST(sum(accumulated) AS VARCHAR)
+       || ', ProzentEingeloest: '
+       || CASE WHEN sum(accumulated) > 0
+               THEN CAST((20000 * sum(redeemed) + sum(accumulated)) // (2 * sum(accumulated)) // 100 AS VARCHAR) || '.'
+                    || lpad(CAST((20000 * sum(redeemed) + sum(accumulated)) // (2 * sum(accumulated)) % 100 AS VARCHAR), 2, '0')
+               ELSE '0.00' END || '%'"""
+
+TIER_REPORT_SQL = f"""
+SELECT {TIER_CASE_SQL} AS tier, {SUMMARY_SQL} AS summary
+FROM ({PARSED_TOTALS_SQL}) t
+GROUP BY 1
+"""

@@ -226,15 +226,6 @@ SELECT CAST(floor(accumulated / 500.0) * 500 AS BIGINT) AS bucket_start, count(*
 FROM totals GROUP BY 1
 """
 
-POINT_PERCENTILES_SQL = f"""
-WITH {LEDGER_CTES_SQL}, ranked AS (
-  SELECT accumulated, row_number() OVER (ORDER BY accumulated) AS pos, count(*) OVER () AS n FROM totals
-), ps AS (
-  SELECT unnest([0.1, 0.25, 0.5, 0.75, 0.9, 0.99]) AS p, unnest([10, 25, 50, 75, 90, 99]) AS pct100
-)
-SELECT CAST(ps.p AS DOUBLE) AS percentile, ranked.accumulated
-FROM ps JOIN ranked ON ranked.pos = greatest(1, CAST(ceil(ps.pct100 * ranked.n / 100.0) AS BIGINT))
-"""
 
 DUPLICATE_LEDGER_LINES_SQL = f"""
 WITH {LEDGER_CTES_SQL}
@@ -296,3 +287,17 @@ WITH s AS (
 )
 SELECT file_name, line_no, status, CASE WHEN status IN ('accepted', 'bad_number') THEN p[1] END AS customer_id FROM st
 """
+
+# Report text of one tier in DuckDB: the percentage in whole hundredths, rounded
+# half up in exact integer arithmetic, as the JVM formatter prints it.
+SUMMARY_SQL = """'AnzahlKunden: ' || CAST(count(*) AS VARCHAR) || ', SummePunkte: ' || CAST(sum(accumulated) AS VARCHAR)
+       || ', ProzentEingeloest: '
+       || CASE WHEN sum(accumulated) > 0
+               THEN CAST((20000 * sum(redeemed) + sum(accumulated)) // (2 * sum(accumulated)) // 100 AS VARCHAR) || '.'
+                    || lpad(CAST((20000 * sum(redeemed) + sum(accumulated)) // (2 * sum(accumulated)) % 100 AS VARCHAR), 2, '0')
+               ELSE '0.00' END || '%'"""
+
+CUSTOMER_TOTALS_WITH_FILES_SQL = f"""
+WITH {LEDGER_CTES_SQL}, files AS (SELECT customer_id, count(DISTINCT file_name) AS files_seen FROM rounded GROUP BY 1)
+SELECT t.customer_id, t.accumulated, t.redeemed, f.files_seen FROM totals t JOIN files f USING (customer_id)
+"""

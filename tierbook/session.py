@@ -25,7 +25,7 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "tierbook", shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the recommended settings and the web UI switched off."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     if master:
         builder = builder.master(master)
     if shuffle_partitions:

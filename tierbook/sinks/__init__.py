@@ -1 +1,22 @@
-"""Text sinks for customer totals and tier reports."""
+"""Sinks: text outputs of the batch jobs and replay-safe keyed snapshot tables."""
+
+from tierbook.sinks.text import (
+    order_by_key,
+    read_customer_totals_text,
+    read_tier_report,
+    totals_lines_text,
+    write_customer_totals,
+    write_tier_report,
+)
+from tierbook.sinks.versioned import Commit, VersionedStore
+
+__all__ = [
+    "Commit",
+    "VersionedStore",
+    "order_by_key",
+    "read_customer_totals_text",
+    "read_tier_report",
+    "totals_lines_text",
+    "write_customer_totals",
+    "write_tier_report",
+]
