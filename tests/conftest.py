@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 from pathlib import Path
@@ -47,42 +46,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_root()}/odd"
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    """Rows of a Spark DataFrame as sorted tuples with rounded floats."""
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def duck_rows(sql: str, folder: str, tables: list[str]) -> tuple[list[str], list[tuple]]:
-    """Run reference SQL in DuckDB over Parquet tables registered as views."""
-    import duckdb
-
-    con = duckdb.connect()
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    res = con.execute(sql)
-    cols = [d[0] for d in res.description]
-    rows = sorted((tuple(_norm(x) for x in r) for r in res.fetchall()), key=repr)
-    return cols, rows
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9) -> None:
-    assert len(actual) == len(expected), f"row counts differ: {len(actual)} vs {len(expected)}"
-    for a, e in zip(actual, expected):
-        assert len(a) == len(e)
-        for x, y in zip(a, e):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (a, e)
-            else:
-                assert x == y, (a, e)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows, rows_of
+from rowcompare import assert_same_rows, duck_rows, rows_of
 from tierbook.plans import archive, exports, feed, members, reconcile, stand_in
 
 ALL_TABLES = ["activity_lines", "totals_lines", "flight_activity", "members", "tier_schemes", "orders"]

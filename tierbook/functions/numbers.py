@@ -30,13 +30,15 @@ def strip_edges(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_SPACE, "")
 
 
-def is_decimal(text: Column) -> Column:
+def is_decimal(text: Column, as_double: Column | None = None) -> Column:
     """True when `text` (already stripped) is a finite decimal number.
 
     The pattern check rejects words; the cast check rejects values that overflow
-    a double (for example `1e400`). NULL input gives false.
+    a double (for example `1e400`). NULL input gives false. Pass `as_double`
+    when the cast is already available as a column, so it is computed once.
     """
-    as_double = text.try_cast("double")
+    if as_double is None:
+        as_double = text.try_cast("double")
     return F.coalesce(
         text.rlike(DECIMAL_PATTERN)
         & as_double.isNotNull()
@@ -51,12 +53,14 @@ def is_whole(text: Column) -> Column:
     return F.coalesce(text.rlike(WHOLE_PATTERN) & text.try_cast("bigint").isNotNull(), F.lit(False))
 
 
-def parse_decimal(text: Column, what: str) -> Column:
+def parse_decimal(text: Column, what: str, as_double: Column | None = None) -> Column:
     """Parse a stripped decimal, failing the query on anything else.
 
     The failure names the offending text so that a bad export line can be found.
     """
-    return F.when(is_decimal(text), text.try_cast("double")).otherwise(
+    if as_double is None:
+        as_double = text.try_cast("double")
+    return F.when(is_decimal(text, as_double), as_double).otherwise(
         F.raise_error(F.concat(F.lit(f"unreadable {what}: '"), F.coalesce(text, F.lit("<missing>")), F.lit("'")))
     )
 

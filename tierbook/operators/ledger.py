@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierbook.functions.numbers import is_decimal, parse_decimal, round_half_up, strip_edges
+from tierbook.functions.numbers import is_decimal, parse_decimal, round_half_up, round_half_up_or_null, strip_edges
 from tierbook.functions.text import HEADER_MARKER, LEDGER_MIN_FIELDS, field, is_header, ledger_fields
 
 # Positions (0-based) of the fields the totals job reads from an export line.
@@ -19,6 +19,9 @@ ACCUMULATED_FIELD = 7
 REDEEMED_FIELD = 8
 
 FIELDS = "_fields"
+# Intermediate columns: stripped text of fields 7 and 8 and its cast to double.
+# Kept as columns so each is computed once per line, however often it is used.
+_ACC_TEXT, _RED_TEXT, _ACC_D, _RED_D = "_acc_text", "_red_text", "_acc_d", "_red_d"
 
 
 def drop_header_lines(lines: DataFrame, marker: str = HEADER_MARKER, line_col: str = "line") -> DataFrame:
@@ -58,9 +61,24 @@ def extract_ledger(
     decimals; anything else fails the query, naming the bad value.
     """
     parts = F.col(FIELDS)
-    return kept.withColumn("customer_id", field(parts, id_pos)).withColumn(
-        "accumulated", parse_decimal(strip_edges(field(parts, accumulated_pos)), "accumulated points")
-    ).withColumn("redeemed", parse_decimal(strip_edges(field(parts, redeemed_pos)), "redeemed points")).drop(FIELDS)
+    staged = _with_point_texts(kept, accumulated_pos, redeemed_pos)
+    return (
+        staged.withColumn("customer_id", field(parts, id_pos))
+        .withColumn("accumulated", parse_decimal(F.col(_ACC_TEXT), "accumulated points", F.col(_ACC_D)))
+        .withColumn("redeemed", parse_decimal(F.col(_RED_TEXT), "redeemed points", F.col(_RED_D)))
+        .drop(FIELDS, _ACC_TEXT, _RED_TEXT, _ACC_D, _RED_D)
+    )
+
+
+def _with_point_texts(split: DataFrame, accumulated_pos: int = ACCUMULATED_FIELD, redeemed_pos: int = REDEEMED_FIELD) -> DataFrame:
+    """Add the stripped texts of the two points fields and their casts to double."""
+    parts = F.col(FIELDS)
+    return (
+        split.withColumn(_ACC_TEXT, strip_edges(field(parts, accumulated_pos)))
+        .withColumn(_RED_TEXT, strip_edges(field(parts, redeemed_pos)))
+        .withColumn(_ACC_D, F.col(_ACC_TEXT).try_cast("double"))
+        .withColumn(_RED_D, F.col(_RED_TEXT).try_cast("double"))
+    )
 
 
 def parse_ledger_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -95,15 +113,45 @@ def classify_ledger_lines(lines: DataFrame, line_col: str = "line", marker: str
     for accepted and bad_number lines and NULL otherwise. The statuses partition
     the input, so their counts add up to the number of lines.
     """
-    parts = ledger_fields(F.col(line_col))
-    acc = strip_edges(field(parts, ACCUMULATED_FIELD))
-    red = strip_edges(field(parts, REDEEMED_FIELD))
+    parts = F.col(FIELDS)
+    staged = _with_point_texts(split_ledger(lines, line_col))
+    numbers_ok = is_decimal(F.col(_ACC_TEXT), F.col(_ACC_D)) & is_decimal(F.col(_RED_TEXT), F.col(_RED_D))
+    status = (
+        F.when(is_header(F.col(line_col), marker), F.lit(HEADER))
+        .when(F.size(parts) < LEDGER_MIN_FIELDS, F.lit(SHORT))
+        .when(~numbers_ok, F.lit(BAD_NUMBER))
+        .otherwise(F.lit(ACCEPTED))
+    )
+    return (
+        staged.withColumn("status", status)
+        .withColumn("customer_id", F.when(F.col("status").isin(ACCEPTED, BAD_NUMBER), field(parts, CUSTOMER_FIELD)))
+        .drop(FIELDS, _ACC_TEXT, _RED_TEXT, _ACC_D, _RED_D)
+    )
+
+
+def classify_and_round_ledger_lines(lines: DataFrame, line_col: str = "line", marker: str = HEADER_MARKER) -> DataFrame:
+    """`classify_ledger_lines` plus the rounded points of kept lines (header and short lines get NULL).
+
+    A kept line with an unreadable number fails the query, as in the totals job.
+    """
+    parts = F.col(FIELDS)
+    staged = _with_point_texts(split_ledger(lines, line_col))
+    kept = ~is_header(F.col(line_col), marker) & (F.size(parts) >= LEDGER_MIN_FIELDS)
+    numbers_ok = is_decimal(F.col(_ACC_TEXT), F.col(_ACC_D)) & is_decimal(F.col(_RED_TEXT), F.col(_RED_D))
     status = (
         F.when(is_header(F.col(line_col), marker), F.lit(HEADER))
         .when(F.size(parts) < LEDGER_MIN_FIELDS, F.lit(SHORT))
-        .when(~(is_decimal(acc) & is_decimal(red)), F.lit(BAD_NUMBER))
+        .when(~numbers_ok, F.lit(BAD_NUMBER))
         .otherwise(F.lit(ACCEPTED))
     )
-    return lines.withColumn("status", status).withColumn(
-        "customer_id", F.when(F.col("status").isin(ACCEPTED, BAD_NUMBER), field(parts, CUSTOMER_FIELD))
+    acc = parse_decimal(F.col(_ACC_TEXT), "accumulated points", F.col(_ACC_D))
+    red = parse_decimal(F.col(_RED_TEXT), "redeemed points", F.col(_RED_D))
+    return (
+        staged.withColumn("status", status)
+        .withColumn("customer_id", F.when(kept, field(parts, CUSTOMER_FIELD)))
+        .withColumn("accumulated", F.when(kept, acc))
+        .withColumn("redeemed", F.when(kept, red))
+        .drop(FIELDS, _ACC_TEXT, _RED_TEXT, _ACC_D, _RED_D)
+        .withColumn("accumulated", round_half_up_or_null(F.col("accumulated")))
+        .withColumn("redeemed", round_half_up_or_null(F.col("redeemed")))
     )

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tierbook import sources
-from tierbook.functions.numbers import round_half_up, strip_edges
-from tierbook.functions.text import field
+from tierbook.functions.numbers import strip_edges
 from tierbook.operators.feed import current_counted, month_index
-from tierbook.operators.ledger import ACCUMULATED_FIELD, CUSTOMER_FIELD, FIELDS, kept_ledger_lines
+from tierbook.operators.ledger import rounded_ledger_lines
 from tierbook.plans.exports import LEDGER_CTES_SQL, export_customer_totals
 
 # Percentiles reported by the percentile queries, as whole hundredths so the
@@ -142,13 +141,8 @@ def approx_heavy_customers(
     customer of share >= report_share + 1/(counters+1) and none below
     report_share, each share within 1/(counters+1).
     """
-    kept = sources.activity_lines(spark, folder).select("line").transform(kept_ledger_lines)
-    weights = kept.select(
-        field(F.col(FIELDS), CUSTOMER_FIELD).alias("customer_id"),
-        round_half_up(
-            strip_edges(field(F.col(FIELDS), ACCUMULATED_FIELD)).try_cast("double"), "accumulated points"
-        ).alias("weight"),
-    ).where(F.col("weight") > 0)
+    rounded = sources.activity_lines(spark, folder).select("line").transform(rounded_ledger_lines)
+    weights = rounded.select("customer_id", F.col("accumulated").alias("weight")).where(F.col("weight") > 0)
     total = weights.select(F.sum("weight")).scalar()
     summary_schema = StructType([StructField("customer_id", StringType()), StructField("weight", LongType())])
     summaries = weights.mapInPandas(_misra_gries(counters), summary_schema)

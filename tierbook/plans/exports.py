@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierbook import sources
-from tierbook.functions.numbers import parse_decimal, round_half_up, strip_edges
-from tierbook.functions.text import field
 from tierbook.operators.ledger import (
     ACCEPTED,
     BAD_NUMBER,
     FIELDS,
     HEADER,
     SHORT,
+    classify_and_round_ledger_lines,
     classify_ledger_lines,
     kept_ledger_lines,
     parse_ledger_lines as _parse_ledger_lines,
@@ -117,23 +116,27 @@ def file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
     lines = header_lines + short_lines + kept_lines; summing accumulated over files
     gives the grand total of the customer totals. A bad number in a kept line
-    fails the query.
+    fails the query. Counting distinct customers per file is done as a second
+    aggregation over (file, customer) groups, so no row is expanded and a
+    customer with many lines in a file moves as one partial row.
     """
-    classified = sources.activity_lines(spark, folder).select("file_name", "line").transform(classify_ledger_lines)
-    parts = F.split(F.regexp_replace(F.col("line"), r",+$", ""), ",")
-    kept = F.col("status").isin(ACCEPTED, BAD_NUMBER)
-    # parse_decimal fails the query on a kept line with an unreadable number.
-    acc = F.when(kept, round_half_up(parse_decimal(strip_edges(field(parts, 7)), "accumulated points")))
-    red = F.when(kept, round_half_up(parse_decimal(strip_edges(field(parts, 8)), "redeemed points")))
-    rows = classified.select("file_name", "status", acc.alias("acc"), red.alias("red"), F.col("customer_id").alias("cid"))
-    return rows.groupBy("file_name").agg(
+    rows = sources.activity_lines(spark, folder).select("file_name", "line").transform(classify_and_round_ledger_lines)
+    per_customer = rows.groupBy("file_name", "customer_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("status") == HEADER, 1)).alias("header_lines"),
         F.count(F.when(F.col("status") == SHORT, 1)).alias("short_lines"),
         F.count(F.when(F.col("status").isin(ACCEPTED, BAD_NUMBER), 1)).alias("kept_lines"),
-        F.coalesce(F.sum("acc"), F.lit(0)).cast("bigint").alias("accumulated"),
-        F.coalesce(F.sum("red"), F.lit(0)).cast("bigint").alias("redeemed"),
-        F.count_distinct("cid").alias("customers"),
+        F.sum("accumulated").alias("accumulated"),
+        F.sum("redeemed").alias("redeemed"),
+    )
+    return per_customer.groupBy("file_name").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("header_lines").cast("bigint").alias("header_lines"),
+        F.sum("short_lines").cast("bigint").alias("short_lines"),
+        F.sum("kept_lines").cast("bigint").alias("kept_lines"),
+        F.coalesce(F.sum("accumulated"), F.lit(0)).cast("bigint").alias("accumulated"),
+        F.coalesce(F.sum("redeemed"), F.lit(0)).cast("bigint").alias("redeemed"),
+        F.count("customer_id").alias("customers"),
     )
 
 

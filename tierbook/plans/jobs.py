@@ -143,23 +143,27 @@ def type_activity_lines(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFr
     Field 9 is the redeemed value (NULL when absent, empty or unreadable) and
     fields 10 onward, joined by commas as written, are the note.
     """
-    parts = ledger_fields(F.col("line"))
-    wholes = [strip_edges(field(parts, i)) for i in range(1, 6)]
-    decimals = [strip_edges(field(parts, i)) for i in range(6, 9)]
+    parts = F.col("_parts")
+    staged = lines.withColumn("_parts", ledger_fields(F.col("line")))
+    for i in range(1, 10):
+        staged = staged.withColumn(f"_f{i}", strip_edges(field(parts, i)))
+    wholes = [F.col(f"_f{i}") for i in range(1, 6)]
+    decimals = [F.col(f"_f{i}") for i in range(6, 9)]
     ok = ~F.col("line").contains(marker) & (F.size(parts) >= LEDGER_MIN_FIELDS)
     for w in wholes:
         ok = ok & is_whole(w) & w.try_cast("int").isNotNull()
     for d in decimals:
         ok = ok & is_decimal(d)
-    value = strip_edges(field(parts, 9))
+    value = F.col("_f9")
     note = F.when(F.size(parts) > 10, F.array_join(F.slice(parts, 11, F.size(parts) - 10), ","))
     names = ["activity_year", "activity_month", "flights_booked", "flights_with_companions", "total_flights"]
-    typed = lines.withColumn("accepted", F.coalesce(ok, F.lit(False))).withColumn("customer_id", field(parts, 0))
+    typed = staged.withColumn("accepted", F.coalesce(ok, F.lit(False))).withColumn("customer_id", field(parts, 0))
     for name, w in zip(names, wholes):
         typed = typed.withColumn(name, w.try_cast("int"))
     for name, d in zip(["distance_km", "points_accumulated", "points_redeemed"], decimals):
         typed = typed.withColumn(name, d.try_cast("double"))
-    return typed.withColumn("redeemed_value", F.when(is_decimal(value), value.try_cast("double"))).withColumn("note", note)
+    typed = typed.withColumn("redeemed_value", F.when(is_decimal(value), value.try_cast("double"))).withColumn("note", note)
+    return typed.drop("_parts", *[f"_f{i}" for i in range(1, 10)])
 
 
 def ingest_activity_lines_job(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> None:
@@ -230,11 +234,11 @@ WITH s AS (
   SELECT file_name, line_no, line, string_split(regexp_replace(line, ',+$', ''), ',') AS p
   FROM activity_lines WHERE NOT contains(line, 'Customer')
 ), t AS (
-  SELECT file_name, line_no, p, list_transform(p, x -> regexp_replace(x, '^\s+|\s+$', '', 'g')) AS q FROM s WHERE len(p) >= 9
+  SELECT file_name, line_no, p, list_transform(p, lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS q FROM s WHERE len(p) >= 9
 ), ok AS (
   SELECT * FROM t
-  WHERE list_bool_and(list_transform(q[2:6], x -> regexp_full_match(x, '[+-]?[0-9]+') AND TRY_CAST(x AS INTEGER) IS NOT NULL))
-    AND list_bool_and(list_transform(q[7:9], x -> regexp_full_match(x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+  WHERE list_bool_and(list_transform(q[2:6], lambda x: regexp_full_match(x, '[+-]?[0-9]+') AND TRY_CAST(x AS INTEGER) IS NOT NULL))
+    AND list_bool_and(list_transform(q[7:9], lambda x: regexp_full_match(x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                                           AND isfinite(TRY_CAST(x AS DOUBLE))))
 )
 SELECT file_name, line_no, p[1] AS customer_id,

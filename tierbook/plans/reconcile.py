@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierbook import sources
-from tierbook.functions.numbers import parse_decimal, round_half_up, strip_edges
+from tierbook.functions.numbers import strip_edges
 from tierbook.functions.text import field
 from tierbook.operators.feed import current_counted
-from tierbook.operators.ledger import ACCUMULATED_FIELD, CUSTOMER_FIELD, FIELDS, REDEEMED_FIELD, kept_ledger_lines
+from tierbook.operators.ledger import FIELDS, extract_ledger, kept_ledger_lines, round_points
 
 # Positions (0-based) of the activity year and month in an export line.
 YEAR_FIELD = 1
@@ -21,12 +21,12 @@ _KEYS = ["customer_id", "activity_year", "activity_month"]
 def export_monthly_points(lines: DataFrame) -> DataFrame:
     """Rounded export points summed per customer id (as written), activity year and month."""
     parts = F.col(FIELDS)
-    rows = lines.transform(kept_ledger_lines).select(
-        field(parts, CUSTOMER_FIELD).alias("customer_id"),
-        strip_edges(field(parts, YEAR_FIELD)).try_cast("int").alias("activity_year"),
-        strip_edges(field(parts, MONTH_FIELD)).try_cast("int").alias("activity_month"),
-        round_half_up(parse_decimal(strip_edges(field(parts, ACCUMULATED_FIELD)), "accumulated points")).alias("accumulated"),
-        round_half_up(parse_decimal(strip_edges(field(parts, REDEEMED_FIELD)), "redeemed points")).alias("redeemed"),
+    rows = (
+        lines.transform(kept_ledger_lines)
+        .withColumn("activity_year", strip_edges(field(parts, YEAR_FIELD)).try_cast("int"))
+        .withColumn("activity_month", strip_edges(field(parts, MONTH_FIELD)).try_cast("int"))
+        .transform(extract_ledger)
+        .transform(round_points)
     )
     return rows.groupBy(*_KEYS).agg(
         F.sum("accumulated").cast("bigint").alias("export_accumulated"), F.sum("redeemed").cast("bigint").alias("export_redeemed")
