@@ -18,8 +18,8 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 
 # Surrounding white space as the JVM's String.trim() sees it: every character
-# up to and including the space (tabs and other control characters too).
-_EDGE_SPACE = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# from U+0000 up to and including the space (tabs and other control characters too).
+EDGE_SPACE_CHARS = "".join(chr(c) for c in range(0x21))
 
 # Largest magnitude a rounded value may have and still fit in a signed 64-bit long.
 _LONG_LIMIT = 2.0**63
@@ -27,7 +27,7 @@ _LONG_LIMIT = 2.0**63
 
 def strip_edges(col: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, control characters)."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(EDGE_SPACE_CHARS))
 
 
 def is_decimal(text: Column, as_double: Column | None = None) -> Column:

@@ -14,6 +14,9 @@ LEDGER_MIN_FIELDS = 9
 # Minimum number of white-space-separated fields a totals line needs (id, accumulated, redeemed).
 TOTALS_MIN_FIELDS = 3
 
+# The characters a regular-expression `\s` matches: space, tab, newline, vertical tab, form feed, carriage return.
+WHITE_SPACE_CHARS = " \t\n\x0b\f\r"
+
 
 def ledger_fields(line: Column) -> Column:
     """Split an export line at every comma, dropping trailing empty fields.
@@ -22,7 +25,7 @@ def ledger_fields(line: Column) -> Column:
     trailing commas are removed first: `a,1,2,,` gives `[a, 1, 2]`, while an inner
     empty field (`a,,2`) is kept.
     """
-    return F.split(F.regexp_replace(line, r",+$", ""), ",")
+    return F.split(F.rtrim(line, F.lit(",")), ",")
 
 
 def totals_fields(line: Column) -> Column:
@@ -31,7 +34,7 @@ def totals_fields(line: Column) -> Column:
     A leading run gives an empty first field, so ` 123<TAB>5<TAB>6` gives
     `["", "123", "5", "6"]`; an empty line gives `[""]`.
     """
-    return F.split(F.regexp_replace(line, r"\s+$", ""), r"\s+")
+    return F.split(F.rtrim(line, F.lit(WHITE_SPACE_CHARS)), r"\s+")
 
 
 def is_header(line: Column, marker: str = HEADER_MARKER) -> Column:

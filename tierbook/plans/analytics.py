@@ -106,7 +106,8 @@ def approx_point_percentiles(spark: SparkSession, folder: str, accuracy: int = 1
 def _misra_gries(counters: int):
     """Per-partition weighted Misra-Gries summary with at most `counters` entries.
 
-    Weights are pre-summed per Arrow batch, merged into the running summary, and
+    Only positive weights count. Weights are pre-summed per Arrow batch, merged
+    into the running summary, and
     whenever more than `counters` keys remain the (counters+1)-th largest count is
     subtracted from all and non-positive keys dropped. Every estimate is an
     underestimate by at most (weight seen) / (counters + 1).
@@ -115,6 +116,7 @@ def _misra_gries(counters: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         for pdf in batches:
+            pdf = pdf[pdf["weight"] > 0]
             if pdf.empty:
                 continue
             batch = pdf.groupby("customer_id", sort=False)["weight"].sum()
@@ -142,8 +144,11 @@ def approx_heavy_customers(
     report_share, each share within 1/(counters+1).
     """
     rounded = sources.activity_lines(spark, folder).select("line").transform(rounded_ledger_lines)
-    weights = rounded.select("customer_id", F.col("accumulated").alias("weight")).where(F.col("weight") > 0)
-    total = weights.select(F.sum("weight")).scalar()
+    # Positivity is applied inside the summary and the total rather than as a
+    # filter: a filter on the parsed weight would be pushed below the parsing
+    # projection and repeat the whole parse inside the predicate.
+    weights = rounded.select("customer_id", F.col("accumulated").alias("weight"))
+    total = weights.select(F.sum(F.when(F.col("weight") > 0, F.col("weight")))).scalar()
     summary_schema = StructType([StructField("customer_id", StringType()), StructField("weight", LongType())])
     summaries = weights.mapInPandas(_misra_gries(counters), summary_schema)
     merged = summaries.groupBy("customer_id").agg(F.sum("weight").alias("estimate"))
@@ -191,18 +196,28 @@ def kmeans_1d(values: DataFrame, column: str, start: Sequence[float], max_rounds
         previous: list[float] | None = None
         stats: dict[int, tuple[int, int, int, int]] = {}
         for _ in range(max_rounds):
-            seg = _nearest(F.col("v"), centres)
-            aggs = [
-                F.sum(F.col("v") * F.col("c")).alias("s"),
-                F.sum("c").alias("n"),
-                F.min("v").alias("lo"),
-                F.max("v").alias("hi"),
-            ]
+            staged = hist.select("v", "c", _nearest(F.col("v"), centres).alias("seg"))
             if previous is not None:
-                aggs.append(F.sum(F.when(_nearest(F.col("v"), previous) != seg, F.col("c")).otherwise(0)).alias("moved"))
-            rows = hist.groupBy(seg.alias("seg")).agg(*aggs).collect()
-            stats = {r.seg: (int(r.s), int(r.n), int(r.lo), int(r.hi)) for r in rows}
-            if previous is not None and sum(int(r.moved or 0) for r in rows) == 0:
+                staged = staged.withColumn("moved", _nearest(F.col("v"), previous) != F.col("seg"))
+            aggs = []
+            for i in range(len(centres)):
+                mine = F.col("seg") == i
+                aggs += [
+                    F.sum(F.when(mine, F.col("v") * F.col("c"))).alias(f"s{i}"),
+                    F.sum(F.when(mine, F.col("c"))).alias(f"n{i}"),
+                    F.min(F.when(mine, F.col("v"))).alias(f"lo{i}"),
+                    F.max(F.when(mine, F.col("v"))).alias(f"hi{i}"),
+                ]
+            if previous is not None:
+                aggs.append(F.sum(F.when(F.col("moved"), F.col("c")).otherwise(0)).alias("moved"))
+            # One row per round: per-segment sums, counts and ranges, and how many customers moved.
+            row = staged.agg(*aggs).first()
+            stats = {
+                i: (int(row[f"s{i}"]), int(row[f"n{i}"]), int(row[f"lo{i}"]), int(row[f"hi{i}"]))
+                for i in range(len(centres))
+                if row[f"n{i}"]
+            }
+            if previous is not None and int(row["moved"]) == 0:
                 break
             previous = centres
             centres = [stats[i][0] / stats[i][1] if i in stats else centres[i] for i in range(len(centres))]
