@@ -246,7 +246,13 @@ def monthly_accumulated(feed: DataFrame) -> DataFrame:
     )
 
 
-def forecast_next_month(monthly: DataFrame, target: int, window: int = 12, trend_weight: float = 0.0) -> DataFrame:
+# Weight of the least-squares trend in the forecast. Chosen on held-out months
+# (the last six months of the feed, each forecast from the months before it):
+# half the trend gave the lowest squared error, against the plain mean and the full trend.
+TREND_WEIGHT = 0.5
+
+
+def forecast_next_month(monthly: DataFrame, target: int, window: int = 12, trend_weight: float = TREND_WEIGHT) -> DataFrame:
     """Per customer, forecast accumulated points for month index `target` from the `window` months before it.
 
     Months without activity count as zero. The forecast is the window mean plus
@@ -269,11 +275,12 @@ def forecast_next_month(monthly: DataFrame, target: int, window: int = 12, trend
     return agg.select("customer_id", forecast.alias("forecast_accumulated"), "months", mean.alias("window_mean"), slope.alias("trend"))
 
 
-def next_month_points_forecast(spark: SparkSession, folder: str, window: int = 12, trend_weight: float = 0.0) -> DataFrame:
+def next_month_points_forecast(spark: SparkSession, folder: str, window: int = 12, trend_weight: float = TREND_WEIGHT) -> DataFrame:
     """Forecast of each active customer's accumulated points for the month after the feed's last month.
 
     Customers with activity in the trailing `window` months are forecast; the
-    forecast is their trailing mean (with an optional damped trend).
+    forecast is their trailing mean plus a damped least-squares trend, an
+    estimate of expected points suited to summing into programme totals.
     """
     feed = sources.flight_activity(spark, folder)
     monthly = monthly_accumulated(feed)
