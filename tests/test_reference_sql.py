@@ -21,6 +21,8 @@ CASES = {
     "file_reconciliation": (exports.file_reconciliation, exports.FILE_RECONCILIATION_SQL),
     "tier_summary_by_scheme": (exports.tier_summary_by_scheme, exports.TIER_SUMMARY_BY_SCHEME_SQL),
     "ledger_line_validation": (exports.ledger_line_validation, exports.LEDGER_LINE_VALIDATION_SQL),
+    "customer_tiers": (exports.customer_tiers, exports.CUSTOMER_TIERS_SQL),
+    "monthly_export_points": (exports.monthly_export_points, exports.MONTHLY_EXPORT_POINTS_SQL),
     "parse_totals_lines": (archive.parse_totals_lines, archive.PARSE_TOTALS_LINES_SQL),
     "assign_tier": (archive.assign_tier, archive.ASSIGN_TIER_SQL),
     "tier_summary_from_totals": (archive.tier_summary_from_totals, archive.TIER_SUMMARY_FROM_TOTALS_SQL),

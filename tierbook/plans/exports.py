@@ -304,3 +304,61 @@ CUSTOMER_TOTALS_WITH_FILES_SQL = f"""
 WITH {LEDGER_CTES_SQL}, files AS (SELECT customer_id, count(DISTINCT file_name) AS files_seen FROM rounded GROUP BY 1)
 SELECT t.customer_id, t.accumulated, t.redeemed, f.files_seen FROM totals t JOIN files f USING (customer_id)
 """
+
+
+def customer_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer of the raw exports: accumulated and redeemed totals and the standard tier.
+
+    The per-customer step of the segmentation, kept as its own report so a tier
+    can be looked up or joined by id.
+    """
+    from tierbook.operators.tiers import assign_tier
+
+    return export_customer_totals(spark, folder).transform(assign_tier)
+
+
+def monthly_export_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Programme-wide rounded points per activity month of the raw exports, with lines and customers.
+
+    The month comes from fields 1 and 2 of each kept line; customers are
+    distinct ids as written. Counting distinct customers is a second
+    aggregation over (month, customer) groups.
+    """
+    from tierbook.functions.numbers import strip_edges
+    from tierbook.functions.text import field
+    from tierbook.operators.ledger import extract_ledger, round_points
+
+    parts = F.col(FIELDS)
+    rows = (
+        sources.activity_lines(spark, folder)
+        .select("line")
+        .transform(kept_ledger_lines)
+        .withColumn("activity_year", strip_edges(field(parts, 1)).try_cast("int"))
+        .withColumn("activity_month", strip_edges(field(parts, 2)).try_cast("int"))
+        .transform(extract_ledger)
+        .transform(round_points)
+    )
+    per_customer = rows.groupBy("activity_year", "activity_month", "customer_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("accumulated").alias("accumulated"), F.sum("redeemed").alias("redeemed")
+    )
+    return per_customer.groupBy("activity_year", "activity_month").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("accumulated").cast("bigint").alias("accumulated"),
+        F.sum("redeemed").cast("bigint").alias("redeemed"),
+    )
+
+
+CUSTOMER_TIERS_SQL = f"""
+WITH {LEDGER_CTES_SQL}
+SELECT customer_id, accumulated, redeemed, {TIER_CASE_SQL} AS tier FROM totals
+"""
+
+MONTHLY_EXPORT_POINTS_SQL = rf"""
+WITH {LEDGER_CTES_SQL}
+SELECT TRY_CAST(regexp_replace(p[2], '^\s+|\s+$', '', 'g') AS INTEGER) AS activity_year,
+       TRY_CAST(regexp_replace(p[3], '^\s+|\s+$', '', 'g') AS INTEGER) AS activity_month,
+       count(*) AS lines, count(DISTINCT customer_id) AS customers,
+       CAST(sum(accumulated) AS BIGINT) AS accumulated, CAST(sum(redeemed) AS BIGINT) AS redeemed
+FROM rounded GROUP BY 1, 2
+"""
