@@ -313,10 +313,12 @@ def member_features(feed: DataFrame, members: DataFrame) -> DataFrame:
     joined = m.join(counted, "loyalty_number", "left").where(
         F.col("cancelled_at").isNull() | F.col("event_ts").isNull() | (F.col("event_ts") <= F.col("cancelled_at"))
     )
-    agg = joined.groupBy("loyalty_number", "enrolled_at", "cancelled_at", "enrollment_type", "card").agg(
-        F.coalesce(F.sum("accumulated"), F.lit(0)).cast("double").alias("accumulated"),
-        F.coalesce(F.sum("redeemed"), F.lit(0)).cast("double").alias("redeemed"),
-        F.count_distinct("m").cast("double").alias("active_months"),
+    keys = ["loyalty_number", "enrolled_at", "cancelled_at", "enrollment_type", "card"]
+    monthly = joined.groupBy(*keys, "m").agg(F.sum("accumulated").alias("a"), F.sum("redeemed").alias("r"))
+    agg = monthly.groupBy(*keys).agg(
+        F.coalesce(F.sum("a"), F.lit(0)).cast("double").alias("accumulated"),
+        F.coalesce(F.sum("r"), F.lit(0)).cast("double").alias("redeemed"),
+        F.count("m").cast("double").alias("active_months"),
         F.max("m").alias("last_m"),
     )
     ref = F.coalesce(F.year("cancelled_at") * 12 + F.month("cancelled_at") - 1, span_end)

@@ -74,28 +74,38 @@ def yearly_tier_summary(spark: SparkSession, folder: str) -> DataFrame:
 def tier_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per (year, tier in the year before, tier in the year) for consecutive active years.
 
-    Each customer-year contributes its tier as the `to` side of its own year and
-    as the `from` side of the next year; one aggregation per (customer, year)
-    pairs them without a self-join. A year without rows counts as tier 1.
+    Each customer-year is emitted twice in one pass: as the `to` side of its own
+    year and as the `from` side of the next year; one aggregation per
+    (customer, year) pairs them without a self-join. A year without rows counts
+    as tier 1. Comparable years (the year and the one before both have rows)
+    come from a per-year aggregate of those pairs, one row per calendar year.
     """
     yearly = current_rows(spark, folder).groupBy("customer_id", "activity_year").agg(F.sum("accumulated").alias("accumulated"))
-    tiered = yearly.withColumn("tier", tier_number(F.col("accumulated")))
-    sides = tiered.select(
-        "customer_id", F.col("activity_year").alias("year"), F.lit(None).cast("int").alias("from_tier"), F.col("tier").alias("to_tier")
-    ).unionByName(
-        tiered.select(
-            "customer_id", (F.col("activity_year") + 1).alias("year"), F.col("tier").alias("from_tier"), F.lit(None).cast("int").alias("to_tier")
-        )
-    )
-    active_years = yearly.select(F.col("activity_year").alias("year")).distinct()
-    # Years Y whose year Y-1 also has counted rows: a handful of rows, one per calendar year.
-    comparable = active_years.join(active_years.select((F.col("year") + 1).alias("year")), "year", "left_semi")
-    pairs = sides.groupBy("customer_id", "year").agg(
-        F.coalesce(F.max("from_tier"), F.lit(1)).alias("from_tier"), F.coalesce(F.max("to_tier"), F.lit(1)).alias("to_tier")
+    tier = tier_number(F.col("accumulated"))
+    none = F.lit(None).cast("int")
+    sides = yearly.select(
+        "customer_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("activity_year").alias("year"), none.alias("from_tier"), tier.alias("to_tier")),
+                F.struct((F.col("activity_year") + 1).alias("year"), tier.alias("from_tier"), none.alias("to_tier")),
+            )
+        ).alias("s"),
+    ).select("customer_id", "s.*")
+    pairs = sides.groupBy("customer_id", "year").agg(F.max("from_tier").alias("from_tier"), F.max("to_tier").alias("to_tier"))
+    comparable = (
+        pairs.groupBy("year")
+        .agg(F.count("from_tier").alias("had_before"), F.count("to_tier").alias("has_now"))
+        .where((F.col("had_before") > 0) & (F.col("has_now") > 0))
+        .select("year")
     )
     return (
         pairs.join(comparable, "year", "left_semi")
-        .groupBy(F.col("year").cast("int").alias("activity_year"), F.col("from_tier").cast("int").alias("from_tier"), F.col("to_tier").cast("int").alias("to_tier"))
+        .groupBy(
+            F.col("year").cast("int").alias("activity_year"),
+            F.coalesce(F.col("from_tier"), F.lit(1)).cast("int").alias("from_tier"),
+            F.coalesce(F.col("to_tier"), F.lit(1)).cast("int").alias("to_tier"),
+        )
         .agg(F.count(F.lit(1)).alias("customers"))
     )
 

@@ -101,12 +101,17 @@ def member_points_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One row per member: card type, lifetime points, tier, active months and first/last period."""
     counted = sources.flight_activity(spark, folder).transform(current_counted)
     period = F.col("activity_year") * 100 + F.col("activity_month")
-    profile = counted.groupBy(F.col("loyalty_number")).agg(
-        F.sum("accumulated").alias("acc"),
-        F.sum("redeemed").alias("red"),
-        F.count_distinct(period).alias("active_months"),
-        F.min(period).alias("first_period"),
-        F.max(period).alias("last_period"),
+    # One row per member and month first; the second aggregation counts the
+    # months without expanding rows, as a distinct count would.
+    monthly = counted.groupBy("loyalty_number", period.alias("period")).agg(
+        F.sum("accumulated").alias("acc"), F.sum("redeemed").alias("red")
+    )
+    profile = monthly.groupBy("loyalty_number").agg(
+        F.sum("acc").alias("acc"),
+        F.sum("red").alias("red"),
+        F.count(F.lit(1)).alias("active_months"),
+        F.min("period").alias("first_period"),
+        F.max("period").alias("last_period"),
     )
     m = sources.members(spark, folder).select("loyalty_number", "card_type")
     joined = m.join(profile, "loyalty_number", "left")

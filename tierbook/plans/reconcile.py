@@ -50,7 +50,11 @@ def build_reconciliation(lines: DataFrame, feed: DataFrame) -> DataFrame:
     """
     exp = export_monthly_points(lines)
     fd = feed_monthly_points(feed)
-    cond = [exp[k].eqNullSafe(fd[k]) for k in _KEYS]
+    # Feed keys are never NULL (counted rows have a loyalty number and the
+    # period columns are always filled), so plain equality matches exactly what
+    # NULL-safe equality would, and lets the join reuse the partitioning of
+    # both aggregates instead of shuffling them again.
+    cond = [exp[k] == fd[k] for k in _KEYS]
     joined = exp.join(fd, cond, "full_outer").select(
         *[F.coalesce(exp[k], fd[k]).alias(k) for k in _KEYS],
         "export_accumulated",
