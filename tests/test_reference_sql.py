@@ -23,6 +23,10 @@ CASES = {
     "ledger_line_validation": (exports.ledger_line_validation, exports.LEDGER_LINE_VALIDATION_SQL),
     "customer_tiers": (exports.customer_tiers, exports.CUSTOMER_TIERS_SQL),
     "monthly_export_points": (exports.monthly_export_points, exports.MONTHLY_EXPORT_POINTS_SQL),
+    "lines_without_headers": (exports.lines_without_headers, exports.LINES_WITHOUT_HEADERS_SQL),
+    "lines_with_enough_fields": (exports.lines_with_enough_fields, exports.LINES_WITH_ENOUGH_FIELDS_SQL),
+    "export_tier_totals": (exports.export_tier_totals, exports.EXPORT_TIER_TOTALS_SQL),
+    "totals_lines_with_enough_fields": (archive.totals_lines_with_enough_fields, archive.TOTALS_LINES_WITH_ENOUGH_FIELDS_SQL),
     "parse_totals_lines": (archive.parse_totals_lines, archive.PARSE_TOTALS_LINES_SQL),
     "assign_tier": (archive.assign_tier, archive.ASSIGN_TIER_SQL),
     "tier_summary_from_totals": (archive.tier_summary_from_totals, archive.TIER_SUMMARY_FROM_TOTALS_SQL),

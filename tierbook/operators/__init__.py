@@ -23,13 +23,14 @@ from tierbook.operators.tiers import (
     assign_tier,
     assign_tier_number,
     format_tier_report,
+    redemption_rate,
     scheme_tiers,
     tier_summary,
     tier_summary_by_scheme,
     tier_totals,
     with_redemption_rate,
 )
-from tierbook.operators.totals import classify_totals_lines, customer_totals, parse_totals_lines
+from tierbook.operators.totals import classify_totals_lines, customer_totals, drop_short_totals_rows, parse_totals_lines
 
 __all__ = [
     "assign_tier",
@@ -41,6 +42,7 @@ __all__ = [
     "customer_totals",
     "drop_header_lines",
     "drop_short_ledger_rows",
+    "drop_short_totals_rows",
     "extract_ledger",
     "feed_customer_totals",
     "format_tier_report",
@@ -48,6 +50,7 @@ __all__ = [
     "latest_versions",
     "parse_ledger_lines",
     "parse_totals_lines",
+    "redemption_rate",
     "rejected_rows",
     "round_points",
     "rounded_ledger_lines",

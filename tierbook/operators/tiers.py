@@ -42,6 +42,11 @@ def with_redemption_rate(summary: DataFrame) -> DataFrame:
     return summary.withColumn("redeemed_pct", redeemed_pct(F.col("accumulated"), F.col("redeemed")))
 
 
+def redemption_rate(tier_sums: DataFrame) -> DataFrame:
+    """Tier sums to the tier summary: adds redeemed_pct (the name used in the job's description)."""
+    return with_redemption_rate(tier_sums)
+
+
 def tier_summary(
     totals: DataFrame,
     by: Sequence[str] = (),

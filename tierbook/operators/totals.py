@@ -27,6 +27,11 @@ def customer_totals(
 _PARTS = "_parts"
 
 
+def drop_short_totals_rows(lines: DataFrame, line_col: str = "line", min_fields: int = TOTALS_MIN_FIELDS) -> DataFrame:
+    """Drop totals lines with fewer than `min_fields` white-space-separated fields (trailing white space ignored)."""
+    return lines.where(F.size(totals_fields(F.col(line_col))) >= min_fields)
+
+
 def parse_totals_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Archived totals lines to typed rows, as the tier-report job reads them.
 

@@ -9,7 +9,12 @@ from tierbook import sources
 from tierbook.functions.text import run_of
 from tierbook.operators.tiers import assign_tier as _assign_tier
 from tierbook.operators.tiers import tier_summary
-from tierbook.operators.totals import classify_totals_lines, parse_totals_lines as _parse_totals_lines
+from tierbook.operators.totals import classify_totals_lines, drop_short_totals_rows, parse_totals_lines as _parse_totals_lines
+
+
+def totals_lines_with_enough_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archived totals line with at least three white-space-separated fields."""
+    return sources.totals_lines(spark, folder).transform(drop_short_totals_rows).select("file_name", "line_no", "line")
 
 
 def parse_totals_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,3 +156,8 @@ SELECT {TIER_CASE_SQL} AS tier, {SUMMARY_SQL} AS summary
 FROM ({PARSED_TOTALS_SQL}) t
 GROUP BY 1
 """
+
+TOTALS_LINES_WITH_ENOUGH_FIELDS_SQL = """
+SELECT file_name, line_no, line FROM totals_lines
+WHERE len(string_split_regex(regexp_replace(line, '\\s+$', ''), '\\s+')) >= 3
+"""

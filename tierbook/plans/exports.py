@@ -18,7 +18,10 @@ from tierbook.operators.ledger import (
     SHORT,
     classify_and_round_ledger_lines,
     classify_ledger_lines,
+    drop_header_lines,
+    drop_short_ledger_rows,
     kept_ledger_lines,
+    split_ledger,
     parse_ledger_lines as _parse_ledger_lines,
     rounded_ledger_lines,
 )
@@ -66,6 +69,28 @@ def loyalty_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     return build_loyalty_segmentation(sources.activity_lines(spark, folder).select("line"))
 
 
+def lines_without_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every export line that does not contain the header marker: file_name, line_no, line."""
+    return sources.activity_lines(spark, folder).transform(drop_header_lines).select("file_name", "line_no", "line")
+
+
+def lines_with_enough_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Every export line with at least nine comma-separated fields once trailing empty fields are removed."""
+    return (
+        sources.activity_lines(spark, folder)
+        .transform(split_ledger)
+        .transform(drop_short_ledger_rows)
+        .select("file_name", "line_no", "line")
+    )
+
+
+def export_tier_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per standard tier of the export customer totals: customer_count, accumulated and redeemed sums."""
+    from tierbook.operators.tiers import assign_tier, tier_totals
+
+    return export_customer_totals(spark, folder).transform(assign_tier).transform(tier_totals)
+
+
 def over_redemption_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose redeemed total exceeds their accumulated total, with the excess."""
     totals = export_customer_totals(spark, folder)
@@ -362,3 +387,18 @@ SELECT TRY_CAST(regexp_replace(p[2], '^\s+|\s+$', '', 'g') AS INTEGER) AS activi
        CAST(sum(accumulated) AS BIGINT) AS accumulated, CAST(sum(redeemed) AS BIGINT) AS redeemed
 FROM rounded GROUP BY 1, 2
 """
+
+LINES_WITHOUT_HEADERS_SQL = """
+SELECT file_name, line_no, line FROM activity_lines WHERE NOT contains(line, 'Customer')
+"""
+
+LINES_WITH_ENOUGH_FIELDS_SQL = """
+SELECT file_name, line_no, line FROM activity_lines WHERE len(string_split(regexp_replace(line, ',+$', ''), ',')) >= 9
+"""
+
+EXPORT_TIER_TOTALS_SQL = f"""
+WITH {LEDGER_CTES_SQL}
+SELECT {TIER_CASE_SQL} AS tier, count(*) AS customer_count,
+       CAST(sum(accumulated) AS BIGINT) AS accumulated, CAST(sum(redeemed) AS BIGINT) AS redeemed
+FROM totals GROUP BY 1
+"""

@@ -16,7 +16,7 @@ from tierbook.sources.tables import (
     tier_schemes,
     totals_lines,
 )
-from tierbook.sources.text import scan_ledger_lines, scan_lines, scan_totals_lines
+from tierbook.sources.text import scan_customer_totals, scan_ledger_lines, scan_lines, scan_totals_lines
 
 __all__ = [
     "ACTIVITY_LINES",
@@ -30,6 +30,7 @@ __all__ = [
     "members",
     "orders",
     "read_table",
+    "scan_customer_totals",
     "scan_ledger_lines",
     "scan_lines",
     "scan_totals_lines",

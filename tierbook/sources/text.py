@@ -28,3 +28,15 @@ def scan_ledger_lines(spark: SparkSession, path: str) -> DataFrame:
 def scan_totals_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the customer-totals files in `path` (white-space separated text)."""
     return scan_lines(spark, path)
+
+
+def scan_customer_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Customer totals read from the text files under `path` the way the tier-report job reads them.
+
+    Lines are split at runs of white space; lines with fewer than three fields
+    are dropped; fields 1 and 2 must be whole numbers (the query fails
+    otherwise). Columns: file_name, customer_id, accumulated, redeemed.
+    """
+    from tierbook.operators.totals import parse_totals_lines
+
+    return scan_totals_lines(spark, path).transform(parse_totals_lines)
