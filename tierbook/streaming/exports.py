@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tierbook.operators.ledger import ACCEPTED, BAD_NUMBER, classify_ledger_lines, rounded_ledger_lines
 from tierbook.sinks.versioned import VersionedStore
+from tierbook.streaming.settings import stream_partitions
 
 TOTALS_SCHEMA = StructType(
     [
@@ -94,16 +95,22 @@ class ExportTotalsUpdater:
 
 
 def run_export_ingest(
-    spark: SparkSession, source: str, store_path: str, checkpoint_path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    store_path: str,
+    checkpoint_path: str,
+    max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> None:
     """Fold every export file available under `source` into the totals store, then stop."""
-    query = (
-        export_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(ExportTotalsUpdater(store_path))
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with stream_partitions(spark, partitions):
+        query = (
+            export_stream(spark, source, max_files_per_trigger)
+            .writeStream.foreachBatch(ExportTotalsUpdater(store_path))
+            .option("checkpointLocation", checkpoint_path)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
 
 
