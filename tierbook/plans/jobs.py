@@ -7,6 +7,7 @@ shared work folder and return the written result read back as a DataFrame.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,10 @@ from tierbook.operators.feed import latest_versions, rejected_rows
 from tierbook.operators.ledger import ACCEPTED, classify_ledger_lines
 from tierbook.operators.tiers import format_tier_report, tier_summary
 from tierbook.operators.totals import classify_totals_lines, parse_totals_lines
-from tierbook.plans.exports import LEDGER_CTES_SQL, SUMMARY_SQL, TIER_CASE_SQL, build_export_customer_totals
+from tierbook.plans.archive import TOTALS_LINE_VALIDATION_SQL as _TOTALS_VALIDATION_SQL
+from tierbook.plans.exports import LEDGER_CTES_SQL, LEDGER_LINE_VALIDATION_SQL as _LEDGER_VALIDATION_SQL
+from tierbook.plans.exports import SUMMARY_SQL, TIER_CASE_SQL, build_export_customer_totals
+from tierbook.plans.feed import LOYALTY_SEGMENTATION_FROM_FEED_SQL as _FEED_SEGMENTATION_SQL
 from tierbook.plans.feed import build_segmentation_from_feed
 from tierbook.session import fresh_folder
 from tierbook.sinks.text import order_by_key, read_tier_report, totals_lines_text, write_customer_totals, write_tier_report
@@ -85,7 +89,11 @@ def segmentation_through_totals_files(spark: SparkSession, folder: str) -> DataF
 def validate_ledger_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Classify export lines and write the rejected ones (file, line number, status, line) to a quarantine table."""
     classified = lines.transform(classify_ledger_lines)
-    classified.where(F.col("status") != ACCEPTED).select("file_name", "line_no", "status", "line").write.parquet(quarantine_path)
+    kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept.where(F.col("status") != ACCEPTED).select("file_name", "line_no", "status", "line").write.parquet(quarantine_path)
+    finally:
+        kept.unpersist()
     return classified.select("file_name", "line_no", "status", "customer_id")
 
 
@@ -97,7 +105,11 @@ def ledger_line_validation_job(spark: SparkSession, folder: str) -> DataFrame:
 def validate_totals_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Classify totals lines and write the rejected ones (file, line number, status, line) to a quarantine table."""
     classified = lines.transform(classify_totals_lines)
-    classified.where(F.col("status") != "accepted").select("file_name", "line_no", "status", "line").write.parquet(quarantine_path)
+    kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept.where(F.col("status") != "accepted").select("file_name", "line_no", "status", "line").write.parquet(quarantine_path)
+    finally:
+        kept.unpersist()
     return classified.select("file_name", "line_no", "status", "customer_id", "accumulated", "redeemed")
 
 
@@ -174,19 +186,25 @@ def ingest_activity_lines_job(spark: SparkSession, lines: DataFrame, table_path:
     the same files leaves the table unchanged. Rejected lines keep their file
     name and line number.
     """
-    typed = type_activity_lines(lines)
-    # No repartition by month before the write: a month may hold a large share of
-    # the lines, and every task writing its own files for each month it holds
-    # keeps the work spread evenly.
-    (
-        typed.where("accepted")
-        .select(*TYPED_ACTIVITY_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("activity_year", "activity_month")
-        .parquet(table_path)
-    )
-    typed.where(~F.col("accepted")).select("file_name", "line_no", "line").write.mode("overwrite").parquet(quarantine_path)
+    # Lines are typed once and kept (memory, spilling to disk) for both writes.
+    # Filtering the kept rows also stops the `accepted` test from being pushed
+    # below the typing projection, where it would repeat the whole parse.
+    typed = type_activity_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # No repartition by month before the write: a month may hold a large share
+        # of the lines, and every task writing its own files for each month it
+        # holds keeps the work spread evenly.
+        (
+            typed.where("accepted")
+            .select(*TYPED_ACTIVITY_COLUMNS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("activity_year", "activity_month")
+            .parquet(table_path)
+        )
+        typed.where(~F.col("accepted")).select("file_name", "line_no", "line").write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        typed.unpersist()
 
 
 def read_typed_activity(spark: SparkSession, table_path: str) -> DataFrame:
@@ -207,6 +225,11 @@ def ingest_activity_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_typed_activity(spark, table)
 
 
+# Reference SQL (DuckDB) of the jobs' returned tables; the quarantine writes are checked by the tests.
+LEDGER_LINE_VALIDATION_JOB_SQL = _LEDGER_VALIDATION_SQL
+TOTALS_LINE_VALIDATION_JOB_SQL = _TOTALS_VALIDATION_SQL
+LOYALTY_SEGMENTATION_FROM_FEED_JOB_SQL = _FEED_SEGMENTATION_SQL
+
 # Reference SQL (DuckDB) over the view `activity_lines`.
 CUSTOMER_TOTALS_TEXT_SQL = f"""
 WITH {LEDGER_CTES_SQL}
