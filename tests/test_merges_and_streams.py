@@ -155,3 +155,21 @@ def test_export_totals_equal_merge_of_rounded_lines(spark):
     )
     merged = per_file.groupBy("customer_id").agg(F.sum("accumulated").alias("accumulated"), F.sum("redeemed").alias("redeemed"))
     assert rows_of(whole) == rows_of(merged)
+
+
+def test_state_store_and_snapshot_paths_agree(spark, tmp_path):
+    rows = sorted(_feed_rows(), key=lambda r: r[-1])
+    landing = str(tmp_path / "landing")
+    for i, chunk in enumerate((rows[:3], rows[3:5], rows[5:])):
+        _land_feed(spark, chunk, landing, f"s{i}")
+    tables = (feed_streams.TOTALS, feed_streams.MONTHLY, feed_streams.TIERS, feed_streams.ALERTS)
+    stores = {}
+    for name, extra in (("state", ()), ("snapshot", (feed_streams.SNAPSHOT,))):
+        stores[name] = str(tmp_path / name)
+        feed_streams.run_feed_state(spark, f"{landing}/s*", stores[name], str(tmp_path / f"cp-{name}"), tables + extra, 1)
+    for table in tables:
+        a = rows_of(feed_streams.read_state(spark, stores["state"], table).drop("batch_id", "last_ingest_ts"))
+        b = rows_of(feed_streams.read_state(spark, stores["snapshot"], table).drop("batch_id", "last_ingest_ts"))
+        assert a == b, table
+    snapshot = feed_streams.read_state(spark, stores["snapshot"], feed_streams.SNAPSHOT)
+    assert rows_of(snapshot) == rows_of(_feed(spark).transform(latest_versions))
