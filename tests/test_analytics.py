@@ -147,3 +147,39 @@ def test_churn_model_scores_active_members(spark, sf001):
     active = sources.members(spark, sf001).where(F.col("cancelled_at").isNull()).count()
     assert len(rows) == active
     assert all(0.0 <= r.churn_probability <= 1.0 for r in rows)
+
+
+def test_churn_model_ranks_held_out_members(spark, sf001):
+    """Trained on three quarters of the members, the model ranks the held-out quarter well above chance."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from tierbook import sources
+
+    feats = analytics.member_features(sources.flight_activity(spark, sf001), sources.members(spark, sf001))
+    assert feats.count() == sources.members(spark, sf001).count()
+    held_out = F.abs(F.hash("loyalty_number")) % 4 == 0
+    model = analytics.fit_churn_model(feats.where(~held_out))
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
+        model.transform(feats.where(held_out))
+    )
+    assert auc > 0.7
+
+
+def test_approx_distinct_customers_within_five_percent(spark, sf001):
+    from tierbook import sources
+    from tierbook.plans import feed
+
+    exact = {
+        (r.activity_year, r.activity_month): (r.n, r.rows)
+        for r in sources.flight_activity(spark, sf001)
+        .where(F.col("loyalty_number").isNotNull())
+        .groupBy("activity_year", "activity_month")
+        .agg(F.count_distinct("loyalty_number").alias("n"), F.count(F.lit(1)).alias("rows"))
+        .collect()
+    }
+    got = feed.approx_distinct_customers_by_month(spark, sf001).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        n, rows = exact[(r.activity_year, r.activity_month)]
+        assert abs(r.customers - n) <= 0.05 * n
+        assert r.rows == rows

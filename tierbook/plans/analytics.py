@@ -310,16 +310,26 @@ def member_features(feed: DataFrame, members: DataFrame) -> DataFrame:
     m = members.select(
         "loyalty_number", "enrolled_at", "cancelled_at", "enrollment_type", F.lower(strip_edges(F.col("card_type"))).alias("card")
     )
-    joined = m.join(counted, "loyalty_number", "left").where(
-        F.col("cancelled_at").isNull() | F.col("event_ts").isNull() | (F.col("event_ts") <= F.col("cancelled_at"))
+    # Activity rows meet the members in an inner join, where adaptive execution
+    # can split a customer holding a large share of the rows across tasks; the
+    # per-member aggregates are then joined back to every member.
+    cancel = m.select("loyalty_number", "cancelled_at")
+    valid = F.col("cancelled_at").isNull() | (F.col("event_ts") <= F.col("cancelled_at"))
+    rows = counted.join(cancel, "loyalty_number").where(valid)
+    monthly = rows.groupBy("loyalty_number", "m").agg(F.sum("accumulated").alias("a"), F.sum("redeemed").alias("r"))
+    per_member = monthly.groupBy("loyalty_number").agg(
+        F.sum("a").alias("a"), F.sum("r").alias("r"), F.count(F.lit(1)).alias("n"), F.max("m").alias("last_m")
     )
-    keys = ["loyalty_number", "enrolled_at", "cancelled_at", "enrollment_type", "card"]
-    monthly = joined.groupBy(*keys, "m").agg(F.sum("accumulated").alias("a"), F.sum("redeemed").alias("r"))
-    agg = monthly.groupBy(*keys).agg(
-        F.coalesce(F.sum("a"), F.lit(0)).cast("double").alias("accumulated"),
-        F.coalesce(F.sum("r"), F.lit(0)).cast("double").alias("redeemed"),
-        F.count("m").cast("double").alias("active_months"),
-        F.max("m").alias("last_m"),
+    agg = m.join(per_member, "loyalty_number", "left").select(
+        "loyalty_number",
+        "enrolled_at",
+        "cancelled_at",
+        "enrollment_type",
+        "card",
+        F.coalesce(F.col("a"), F.lit(0)).cast("double").alias("accumulated"),
+        F.coalesce(F.col("r"), F.lit(0)).cast("double").alias("redeemed"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("active_months"),
+        "last_m",
     )
     ref = F.coalesce(F.year("cancelled_at") * 12 + F.month("cancelled_at") - 1, span_end)
     return agg.select(
