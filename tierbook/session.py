@@ -14,10 +14,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit every job in this library; see README for the reasoning.
+# Broadcasts are decided only at run time from measured shuffle sizes: the
+# planner's estimate from compressed file sizes is switched off, and adaptive
+# execution broadcasts a join side only when its materialized size is under the
+# limit, keeping the shuffled join otherwise.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
 }
