@@ -188,7 +188,7 @@ def test_totals_non_integers_fail(spark, line):
 
 
 def test_golden_report_from_saved_tier_sums(spark, tmp_path):
-    """The tier sums of the original batch run render as its saved report, byte for byte."""
+    """Known tier sums render as the expected report lines, byte for byte."""
     from tierbook.operators.tiers import format_tier_report, with_redemption_rate
 
     sums = spark.createDataFrame(
