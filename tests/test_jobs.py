@@ -232,3 +232,22 @@ def test_typed_ingest_is_idempotent_and_quarantines(spark, tmp_path):
     assert by_line[("f2", 1)][9] == 31.0
     bad = sorted((r.file_name, r.line_no) for r in spark.read.parquet(quarantine).collect())
     assert bad == [("f1", 1), ("f1", 3), ("f1", 4)]
+
+
+def test_command_line_runs_both_jobs(spark, tmp_path, capsys):
+    from tierbook.__main__ import main
+
+    src = _write(tmp_path / "in", "ledger.csv", EDGE_LEDGER)
+    totals, report = str(tmp_path / "totals"), str(tmp_path / "report")
+    assert main(["customer-totals", src, totals], spark) == 0
+    assert main(["tier-report", totals, report], spark) == 0
+    assert _lines_of(report) == EDGE_REPORT
+
+
+def test_command_line_segmentation_prints_tiers(spark, sf0001, capsys):
+    from tierbook.__main__ import main
+
+    assert main(["segmentation", sf0001], spark) == 0
+    out = capsys.readouterr().out.strip().splitlines()
+    assert [line.split("\t")[0] for line in out] == sorted(line.split("\t")[0] for line in out)
+    assert len(out) == 3
