@@ -32,16 +32,50 @@ def activity_after_cancellation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cancelled_member_balances(spark: SparkSession, folder: str) -> DataFrame:
-    """For each cancelled member: balance at cancellation and activity recorded after it."""
-    counted = sources.flight_activity(spark, folder).transform(current_counted)
-    cancelled = sources.members(spark, folder).where(F.col("cancelled_at").isNotNull()).select("loyalty_number", "cancelled_at")
-    # Only cancelled members' rows take part; the join keeps rows of those members alone.
-    rows = counted.select("loyalty_number", "event_ts", "accumulated", "redeemed").join(cancelled, "loyalty_number")
+    """For each cancelled member: balance at cancellation and activity recorded after it.
+
+    Deliveries are first summed per member and day; every day other than the
+    cancellation day lies wholly before or after it, so only the day sums meet
+    the members. Deliveries on the cancellation day itself are compared one by
+    one, joined on (member, day), which spreads even a member holding a large
+    share of the feed over its days instead of one join key.
+    """
+    counted = (
+        sources.flight_activity(spark, folder)
+        .transform(current_counted)
+        .select("loyalty_number", "event_ts", "accumulated", "redeemed", F.to_date("event_ts").alias("day"))
+    )
+    cancelled = (
+        sources.members(spark, folder)
+        .where(F.col("cancelled_at").isNotNull())
+        .select("loyalty_number", "cancelled_at", F.to_date("cancelled_at").alias("cancel_day"))
+    )
+    daily = counted.groupBy("loyalty_number", "day").agg(
+        F.sum(F.col("accumulated") - F.col("redeemed")).alias("net"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("accumulated").alias("acc"),
+    )
+    days = daily.join(cancelled, "loyalty_number").where(F.col("day") != F.col("cancel_day"))
+    whole_days = days.select(
+        "loyalty_number",
+        F.when(F.col("day") < F.col("cancel_day"), F.col("net")).alias("before_net"),
+        F.when(F.col("day") > F.col("cancel_day"), F.col("n")).alias("after_n"),
+        F.when(F.col("day") > F.col("cancel_day"), F.col("acc")).alias("after_acc"),
+    )
+    same_day = counted.join(
+        cancelled.withColumnRenamed("cancel_day", "day"), ["loyalty_number", "day"]
+    )
     before = F.col("event_ts") <= F.col("cancelled_at")
-    per_member = rows.groupBy("loyalty_number").agg(
-        F.sum(F.when(before, F.col("accumulated") - F.col("redeemed"))).alias("balance_at_cancel"),
-        F.count(F.when(~before, 1)).alias("records_after"),
-        F.sum(F.when(~before, F.col("accumulated"))).alias("accumulated_after"),
+    same_day_parts = same_day.select(
+        "loyalty_number",
+        F.when(before, F.col("accumulated") - F.col("redeemed")).alias("before_net"),
+        F.when(~before, F.lit(1)).alias("after_n"),
+        F.when(~before, F.col("accumulated")).alias("after_acc"),
+    )
+    per_member = whole_days.unionByName(same_day_parts).groupBy("loyalty_number").agg(
+        F.sum("before_net").alias("balance_at_cancel"),
+        F.sum("after_n").alias("records_after"),
+        F.sum("after_acc").alias("accumulated_after"),
     )
     return cancelled.join(per_member, "loyalty_number", "left").select(
         "loyalty_number",
