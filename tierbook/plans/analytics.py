@@ -370,13 +370,16 @@ def fit_churn_model(features: DataFrame):
 
 def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on all members (cancelled = churned) and score every active member's churn probability."""
-    feats = member_features(sources.flight_activity(spark, folder), sources.members(spark, folder)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    model = fit_churn_model(feats)
-    scored = model.transform(feats.where(F.col("label") == 0.0))
     from pyspark.ml.functions import vector_to_array
 
+    feats = member_features(sources.flight_activity(spark, folder), sources.members(spark, folder))
+    # Kept while the optimizer passes over the features; scoring is one more pass.
+    cached = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_churn_model(cached)
+    finally:
+        cached.unpersist()
+    scored = model.transform(feats.where(F.col("label") == 0.0))
     return scored.select(
         "loyalty_number",
         vector_to_array("probability")[1].alias("churn_probability"),
