@@ -173,3 +173,20 @@ def test_state_store_and_snapshot_paths_agree(spark, tmp_path):
         assert a == b, table
     snapshot = feed_streams.read_state(spark, stores["snapshot"], feed_streams.SNAPSHOT)
     assert rows_of(snapshot) == rows_of(_feed(spark).transform(latest_versions))
+
+
+def test_snapshot_log_stream_restarts_and_keeps_latest_versions(spark, tmp_path):
+    from tierbook.streaming import snapshot_log
+
+    rows = _feed_rows()
+    landing, log, checkpoint = str(tmp_path / "landing"), str(tmp_path / "log"), str(tmp_path / "cp")
+    # Later deliveries land first: arrival order must not matter.
+    _land_feed(spark, rows[5:], landing, "s0")
+    snapshot_log.run_snapshot_log(spark, f"{landing}/s*", log, checkpoint, 1)
+    _land_feed(spark, rows[:5], landing, "s1")
+    _land_feed(spark, rows[:2], landing, "s2")
+    snapshot_log.run_snapshot_log(spark, f"{landing}/s*", log, checkpoint, 1)
+    assert rows_of(snapshot_log.read_snapshot_log(spark, log)) == rows_of(_feed(spark).transform(latest_versions))
+    # Exact re-deliveries (the repeated slice and the duplicate row) were not appended twice.
+    distinct = _feed(spark).dropDuplicates(["activity_id", "ingest_ts"]).count()
+    assert spark.read.parquet(log).count() == distinct
