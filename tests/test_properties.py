@@ -100,3 +100,18 @@ def test_flagship_plan_reads_one_column_and_pushes_the_header_filter(spark, sf00
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
         assert python_node not in plan
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["f1", "f2", "f3"]), st.one_of(data_line, other_line)), min_size=1, max_size=60))
+def test_duplicate_lines_equal_brute_force(spark, tmp_path_factory, rows):
+    from collections import Counter
+
+    folder = tmp_path_factory.mktemp("tables")
+    table = [(f, i, line) for i, (f, line) in enumerate(rows)]
+    spark.createDataFrame(table, "file_name string, line_no bigint, line string").write.parquet(str(folder / "activity_lines.parquet"))
+    kept = [(f, line) for f, _, line in table if "Customer" not in line and len(line.rstrip(",").split(",")) >= 9]
+    counts = Counter(line for _, line in kept)
+    expected = {line: (n, len({f for f, x in kept if x == line})) for line, n in counts.items() if n >= 2}
+    got = {r.line: (r.occurrences, r.distinct_files) for r in exports.duplicate_ledger_lines(spark, str(folder)).collect()}
+    assert got == expected

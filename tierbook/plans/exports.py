@@ -124,11 +124,26 @@ def points_histogram(spark: SparkSession, folder: str, width: int = 500) -> Data
 
 
 def duplicate_ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept export lines occurring more than once (exact text), with occurrences and distinct files."""
-    kept = sources.activity_lines(spark, folder).select("file_name", "line").transform(kept_ledger_lines).drop(FIELDS)
-    # Pre-aggregate per (line, file) so a line repeated many times in one file
-    # moves as one row; the second aggregation counts files per line.
-    per_file = kept.groupBy("line", "file_name").agg(F.count(F.lit(1)).alias("n"))
+    """Kept export lines occurring more than once (exact text), with occurrences and distinct files.
+
+    Most lines are unique, so the full text is not shuffled for all of them:
+    a first aggregation counts an 8-byte hash per line and keeps the hashes seen
+    twice or more; only lines with such a hash are then grouped by their exact
+    text. A hash collision can only add a candidate, which the exact count then
+    drops, so the result is exact. Both aggregations combine partially in each
+    task, so a line repeated very many times moves as one row per task.
+    """
+    kept = (
+        sources.activity_lines(spark, folder)
+        .select("file_name", "line")
+        .transform(kept_ledger_lines)
+        .drop(FIELDS)
+        .withColumn("line_hash", F.xxhash64("line"))
+    )
+    repeated_hashes = kept.groupBy("line_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("line_hash")
+    candidates = kept.join(repeated_hashes, "line_hash", "left_semi")
+    # One row per (line, file) first, then the files are counted per line.
+    per_file = candidates.groupBy("line", "file_name").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_file.groupBy("line")
         .agg(F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("distinct_files"))
