@@ -23,13 +23,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m tierbook", description="Loyalty-points batch jobs on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
     totals = sub.add_parser("customer-totals", help="export files to per-customer totals text")
-    totals.add_argument("input")
-    totals.add_argument("output")
+    totals.add_argument("input", help="folder of export files (read recursively)")
+    totals.add_argument("output", help="new folder for the totals text; must not exist")
     report = sub.add_parser("tier-report", help="totals text to the one-file tier report")
-    report.add_argument("input")
-    report.add_argument("output")
+    report.add_argument("input", help="folder of totals files (read recursively)")
+    report.add_argument("output", help="new folder for the one-file report; must not exist")
     seg = sub.add_parser("segmentation", help="print the tier summary of a folder of tables")
-    seg.add_argument("tables")
+    seg.add_argument("tables", help="folder holding activity_lines.parquet")
     return parser
 
 
