@@ -34,7 +34,9 @@ def nearest_rank(percent: int, n: int) -> int:
     return max(1, -(-percent * n // 100))
 
 
-def select_ranks(values: DataFrame, column: str, ranks: Sequence[int], buckets: int = 4096) -> list[int]:
+def select_ranks(
+    values: DataFrame, column: str, ranks: Sequence[int], buckets: int = 4096, bounds: tuple[int, int] | None = None
+) -> list[int]:
     """Exact k-th smallest values of an integer column for several ranks, by distributed radix selection.
 
     Each round counts the values of every still-open target in `buckets` equal
@@ -43,10 +45,12 @@ def select_ranks(values: DataFrame, column: str, ranks: Sequence[int], buckets:
     range holding its rank. A 64-bit range closes in at most six rounds.
     """
     v = F.col(column)
-    bounds = values.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
-    if bounds.lo is None:
-        return []
-    state = [[int(bounds.lo), int(bounds.hi), int(k)] for k in ranks]  # bracket [lo, hi] and rank within it
+    if bounds is None:
+        row = values.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+        if row.lo is None:
+            return []
+        bounds = (int(row.lo), int(row.hi))
+    state = [[bounds[0], bounds[1], int(k)] for k in ranks]  # bracket [lo, hi] and rank within it
     while any(lo < hi for lo, hi, _ in state):
         open_targets = [(i, lo, hi, -(-(hi - lo + 1) // buckets)) for i, (lo, hi, _) in enumerate(state) if lo < hi]
         entries = [
@@ -80,10 +84,12 @@ def point_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact nearest-rank percentiles of customers' accumulated totals in the raw exports."""
     totals = export_customer_totals(spark, folder).select("accumulated").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = totals.count()
+        row = totals.agg(F.count(F.lit(1)).alias("n"), F.min("accumulated").alias("lo"), F.max("accumulated").alias("hi")).first()
+        n = int(row.n)
         if n == 0:
             return spark.createDataFrame([], _PERCENTILE_SCHEMA)
-        values = select_ranks(totals, "accumulated", [nearest_rank(p, n) for p in PERCENTS])
+        ranks = [nearest_rank(p, n) for p in PERCENTS]
+        values = select_ranks(totals, "accumulated", ranks, bounds=(int(row.lo), int(row.hi)))
     finally:
         totals.unpersist()
     return spark.createDataFrame([(p / 100.0, int(x)) for p, x in zip(PERCENTS, values)], _PERCENTILE_SCHEMA)
