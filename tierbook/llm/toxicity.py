@@ -10,21 +10,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierbook.llm.tables import id_and_text, read_table
-from tierbook.llm.words import PLAIN, has_code, shingles, split_words, text_slices
+from tierbook.llm.words import PLAIN, has_code, mix, shingles, split_words, text_slices
 
 SLOTS = 2**18
 #: The model is fitted on at most so many labelled documents, taken by hash.
-FITTED = 6_000
+FITTED = 4_000
+LOOKS = 6
+#: Lengths in bytes of the word beginnings that are features beside whole words.
+BEGINNINGS = [4, 5, 6, 7]
 _ENDS = np.isin(np.arange(256), list(b".!?\n"))
 
 
-def sentence_words(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash slot and sentence of each word; document of each sentence; first byte of each sentence in its document."""
+def sentence_words(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash slots of all words and of their beginnings, the sentence of each slot, and the document of each sentence.
+
+    Beginnings of a few bytes carry over to inflected forms. Slot 0 stands for none and is left out.
+    """
     words = split_words(text, PLAIN)
     rows = words.rows
     part = np.cumsum(_ENDS[words.data])[words.starts] if len(rows) else rows
     new = np.r_[True, (part[1:] != part[:-1]) | (rows[1:] != rows[:-1])] if len(rows) else np.zeros(0, bool)
-    return (words.hashes % np.uint64(SLOTS)).astype(np.int64), np.cumsum(new) - 1, rows[new], words.starts[new]
+    slots, lengths = np.zeros((len(rows), 1 + len(BEGINNINGS)), np.int64), words.ends - words.starts
+    slots[:, 0] = words.hashes % np.uint64(SLOTS)
+    total, factor = np.zeros(len(rows), np.uint64), np.ones(1, np.uint64)
+    for i in range(max(BEGINNINGS)):
+        at = np.minimum(words.starts + i, len(words.data) - 1)
+        total, factor = total + PLAIN[words.data[at]] * factor, factor * np.uint64(0x9E3779B97F4A7C15)
+        if i + 1 in BEGINNINGS:
+            slots[:, BEGINNINGS.index(i + 1) + 1] = np.where(lengths > i + 1, mix(total + np.uint64(i + 1)) % np.uint64(SLOTS), np.uint64(0))
+    slots, sentence = slots.ravel(), np.repeat(np.cumsum(new) - 1, slots.shape[1])
+    return slots[slots > 0], sentence[slots > 0], rows[new]
 
 
 def _either(odds: np.ndarray, document: np.ndarray, documents: int) -> np.ndarray:
@@ -72,27 +87,33 @@ def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in text_slices(batches):
         text = batch.column("text")
         words = split_words(text, PLAIN)
-        codes = shingles(words, 5, short=True)
-        least = np.full(len(text), np.iinfo(np.uint64).max)
-        np.minimum.at(least, words.rows[has_code(codes)], codes[has_code(codes)])
-        slot, sentence, document, _ = sentence_words(text)
+        codes, rows = shingles(words, 5, short=True), words.rows
+        rows, codes = rows[has_code(codes)], codes[has_code(codes)]
+        looks = np.full((LOOKS, len(text)), np.iinfo(np.uint64).max)
+        for i in range(LOOKS):
+            np.minimum.at(looks[i], rows, mix(codes + np.uint64(i)))
+        slot, sentence, document = sentence_words(text)
         counts = np.bincount(document, minlength=len(text)) if len(document) else np.zeros(len(text), np.int64)
         inner = sentence - (np.cumsum(counts) - counts)[document[sentence]] if len(slot) else sentence
-        bounds = pa.array(words.bounds.astype(np.int32))
+        bounds = pa.array(np.searchsorted(document[sentence], np.arange(len(text) + 1)).astype(np.int32))
         lists = [pa.ListArray.from_arrays(bounds, pa.array(x.astype(np.int32))) for x in (slot, inner)]
-        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(least.view(np.int64)), *lists], names=["toxic", "look", "slots", "sentences"])
+        seen = pa.array(list(looks.T.view(np.int64)), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column("toxic"), seen, *lists], names=["toxic", "looks", "slots", "sentences"])
 
 
 def train(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     """Fits the sentence model to labelled documents (doc_id, text; doc_id, toxic 0 or 1).
 
-    Up to FITTED documents reach the driver, as word hashes. Documents that begin
-    alike by their smallest shingle hash are mostly copies; one of them is taken.
+    Up to FITTED documents reach the driver, as word hashes. Of documents that
+    share one of LOOKS smallest shingle hashes, mostly near copies, one is taken,
+    so words of an often copied document gain no weight.
     Null labels are ignored; without any label nothing is toxic.
     """
     taught = id_and_text(documents).join(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic is not null"), "doc_id")
     few = taught.orderBy(F.xxhash64("doc_id")).limit(FITTED).select("text", "toxic")
-    rows = few.mapInArrow(_labelled_words, "toxic int, look long, slots array<int>, sentences array<int>").toPandas().drop_duplicates("look")
+    rows = few.mapInArrow(_labelled_words, "toxic int, looks array<long>, slots array<int>, sentences array<int>").toPandas()
+    for i in range(LOOKS):
+        rows = rows[~rows["looks"].str[i].duplicated()]
     if rows.empty:
         return np.zeros(SLOTS), -6.0
     sentences = rows["sentences"].map(lambda s: int(s[-1]) + 1 if len(s) else 0).to_numpy()
@@ -115,7 +136,7 @@ def score_toxicity(documents: DataFrame, model: tuple[np.ndarray, float]) -> Dat
         weight = np.zeros(SLOTS)
         weight[used] = values
         for batch in text_slices(batches):
-            slot, sentence, document, _ = sentence_words(batch.column("text"))
+            slot, sentence, document = sentence_words(batch.column("text"))
             n = len(batch)
             odds = bias + np.bincount(sentence, weight[slot], minlength=len(document))
             any_toxic = -np.expm1(_either(odds, document, n))
