@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierbook.llm.components import connected_components
@@ -45,8 +45,8 @@ def size_bands(similarity: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def part_signatures(sets: Sets, similarity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures (value, row): two different sets that are similar enough share at least one.
+def part_signatures(sets: Sets, similarity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures (value, row, assured): two different sets that are similar enough share at least `assured` of them, one or more.
 
     Sets up to size r that reach the similarity differ in at most
     k = 2r(100 - s) / (100 + s) shingles. The shingle domain is dealt into groups
@@ -59,7 +59,7 @@ def part_signatures(sets: Sets, similarity: int) -> tuple[np.ndarray, np.ndarray
     """
     bands = size_bands(similarity)
     own = np.searchsorted(bands, sets.sizes, "right") - 1
-    found, holders = [], []
+    found, holders, assured = [], [], []
     for step in (0, 1):
         band = own + step
         active = (sets.sizes > 0) & (band > 0)
@@ -86,28 +86,37 @@ def part_signatures(sets: Sets, similarity: int) -> tuple[np.ndarray, np.ndarray
             group_row = np.repeat(rows, groups[rows])
             group = np.arange(len(group_row)) - at[group_row]
             salt = mix((band[group_row] * _SCHEMES + scheme).astype(np.uint64) << np.uint64(40) | group.astype(np.uint64))
+            sound = np.bincount(group_row, weights=filled.sum(axis=1) >= 2, minlength=len(active))
+            spare = np.maximum(sound - needed + 1, 1).astype(np.int64)
             for left_out in range(3):
                 a, b = (left_out + 1) % 3, (left_out + 2) % 3
                 some = filled[:, a] | filled[:, b]
                 found.append(mix(mix(parts[some, a] + salt[some]) + parts[some, b] + np.uint64(left_out)))
                 holders.append(group_row[some])
-            sound = np.bincount(group_row, weights=filled.sum(axis=1) >= 2, minlength=len(active))
+                assured.append(spare[group_row[some]])
             active = active & (sound < needed)
         rows = np.flatnonzero(active)
         found.append(mix(band[rows].astype(np.uint64)))
         holders.append(rows)
-    return np.concatenate(found), np.concatenate(holders)
+        assured.append(np.ones(len(rows), np.int64))
+    return np.concatenate(found), np.concatenate(holders), np.concatenate(assured)
 
 
 def _candidates(documents: DataFrame, size: int, similarity: int) -> DataFrame:
-    """Links (key, owner, head) between set identities that share a signature."""
+    """Links key, owner, head between set identities that share a signature, with the size and assured count of both."""
 
     def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sets = Sets(batch.column("text"), size)
-        value, row = part_signatures(sets, similarity)
-        return value, sets.identity[row], np.zeros(len(row), np.int32)
+        value, row, assured = part_signatures(sets, similarity)
+        return value, sets.identity[row], (np.minimum(sets.sizes[row], 2**23 - 1) * 256 + np.minimum(assured, 255)).astype(np.int32)
+
+    links = linked_by_key(documents.select("text"), keys, text_slices)
+    both = [expr for name, place in (("owner", "place"), ("head", "head_place")) for expr in (name, f"{place} >> 8 {name}_size", f"{place} & 255 {name}_assured")]
+    return links.selectExpr("key", *both)
 
-    return linked_by_key(documents.select("text"), keys, text_slices).select("key", "owner", "head")
+
+def _sizes_fit(one: str, other: str, similarity: int) -> Column:
+    return F.least(one, other) * 100 >= F.greatest(one, other) * similarity
 
 
 def _described(documents: DataFrame, size: int, wanted: Sieve) -> DataFrame:
@@ -148,23 +157,27 @@ def jaccard_components(documents: DataFrame, size: int = 4, similarity: int = 85
 
     Equal sets count once. Signature groups are first linked as stars. Where a
     group still spans several components, its members in different components are
-    compared too, so no link between different texts is lost.
+    compared too if they share as many signatures as similar sets must, so no link
+    between different texts is lost.
     """
     documents = id_and_text(documents)
     candidates = stored(_candidates(documents, size, similarity), "signatures")
     described = stored(_described(documents, size, Sieve(candidates.select("owner").union(candidates.select("head")))), "sets")
     sets = stored(described.where("members is not null").groupBy("identity").agg(F.first("members").alias("members")), "sets")
-    stars = candidates.select(F.col("owner").alias("a"), F.col("head").alias("b")).distinct()
+    stars = candidates.where(_sizes_fit("owner_size", "head_size", similarity)).select(F.col("owner").alias("a"), F.col("head").alias("b")).distinct()
     links = stored(_similar(stars, sets, similarity), "links")
     labels = stored(connected_components(links), "labels")
 
-    members = candidates.select("key", F.col("owner").alias("node")).union(candidates.select("key", "head")).distinct()
-    members = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    split = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")).where("low != high and n > 2")
-    open_members = members.join(split.select("key"), "key")
-    other = open_members.select("key", F.col("node").alias("b"), F.col("label").alias("other"))
-    pairs = open_members.withColumnRenamed("node", "a").join(other, "key").where("label < other").select("a", "b").distinct()
-    more = stored(_similar(pairs, sets, similarity), "links")
+    owners, heads = (candidates.select("key", *(F.col(f"{x}{y}").alias(f"node{y}") for y in ("", "_size", "_assured"))) for x in ("owner", "head"))
+    members = owners.union(heads).distinct().join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    split = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
+    open_members = stored(members.join(split, "key"), "members")
+    other = open_members.select("key", *(F.col(name).alias(f"other_{name}") for name in open_members.columns if name != "key"))
+    pairs = open_members.join(other, "key").where(_sizes_fit("node_size", "other_node_size", similarity) & F.expr("label < other_label"))
+    shared = pairs.groupBy(F.col("node").alias("a"), F.col("other_node").alias("b")).agg(
+        F.count("*").alias("n"), F.max(F.greatest("node_assured", "other_node_assured")).alias("assured")
+    )
+    more = stored(_similar(shared.where("n >= assured").select("a", "b"), sets, similarity), "links")
     if not more.isEmpty():
         labels = stored(connected_components(links.union(more)), "labels")
 
