@@ -15,6 +15,7 @@ from tierbook.llm.tables import id_and_text, read_table, stored
 from tierbook.llm.words import has_code, mix, shingles, split_words, text_slices
 
 _SCHEMES = 6
+GROWTH = 11
 
 
 class Sets:
@@ -37,11 +38,15 @@ class Sets:
 
 
 def size_bands(similarity: int) -> np.ndarray:
-    """Smallest set size of each band. Sets in the first band must be equal to be similar."""
+    """Smallest set size of each band. Sets in the first band must be equal to be similar.
+
+    Low similarities allow many differences; narrow bands keep them few enough for parts to be filled.
+    """
+    growth = 17 if similarity >= 85 else GROWTH
     first = (100 + similarity) // (2 * (100 - similarity)) + 1
     bounds = [1, first]
     while bounds[-1] < 2**40:
-        bounds.append(bounds[-1] * 17 // 10 + 1)
+        bounds.append(bounds[-1] * growth // 10 + 1)
     return np.array(bounds)
 
 
