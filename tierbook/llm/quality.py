@@ -49,42 +49,53 @@ def repeated_words(words: Column) -> Column:
     return let(codes, lambda codes: let(low, lambda low: count(words, codes, low)))
 
 
-def measure(documents: DataFrame) -> DataFrame:
-    """Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed for each text; null texts have no words."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+def measures(text: Column) -> Column:
+    """All measures of a text as one struct; null texts have no words."""
+    text = F.coalesce(text.cast("string"), F.lit(""))
     bare = F.btrim(text, F.lit(WHITE))
     words = F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, r"[\x20\x09-\x0D]+"))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE)) != "")
 
-    def measures(words: Column) -> Column:
-        joined = F.array_join(words, "")
+    def of_words(words: Column) -> Column:
+        return let(
+            F.array_join(words, ""),
+            lambda joined: F.struct(
+                F.size(words).cast("long").alias("n_words"),
+                F.char_length(joined).cast("long").alias("word_chars"),
+                (F.char_length(joined) - F.char_length(F.translate(joined, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+                repeated_words(words).alias("n_repeat_words"),
+            ),
+        )
+
+    def of_lines(lines: Column) -> Column:
+        return F.struct(F.size(lines).cast("long").alias("all"), F.size(F.array_distinct(lines)).cast("long").alias("kinds"))
+
+    def together(found: Column) -> Column:
+        own, lines = found["words"], found["lines"]
         return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            F.char_length(joined).cast("long").alias("word_chars"),
-            (F.char_length(joined) - F.char_length(F.translate(joined, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-            repeated_words(words).alias("n_repeat_words"),
+            *(own[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_repeat_words")),
+            lines["all"].alias("n_lines"),
+            (lines["all"] - lines["kinds"]).alias("n_dup_lines"),
+            ((own["n_words"] < 50) | (own["n_repeat_words"] * 100 > own["n_words"] * 50)).alias("base_failed"),
         )
 
-    documents = documents.withColumn("_words", let(words, measures))
-    documents = documents.withColumn("_lines", let(lines, lambda lines: F.struct(F.size(lines).alias("all"), F.size(F.array_distinct(lines)).alias("kinds"))))
-    n_words, repeated = F.col("_words.n_words"), F.col("_words.n_repeat_words")
-    return documents.withColumns(
-        {
-            **{name: F.col(f"_words.{name}") for name in ("n_words", "word_chars", "n_symbols", "n_repeat_words")},
-            "n_lines": F.col("_lines.all").cast("long"),
-            "n_dup_lines": (F.col("_lines.all") - F.col("_lines.kinds")).cast("long"),
-            "base_failed": (n_words < 50) | (repeated * 100 > n_words * 50),
-        }
-    ).drop("_words", "_lines")
-
-
-def _shares() -> dict[str, Column]:
-    words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
+    return let(F.struct(let(words, of_words).alias("words"), let(lines, of_lines).alias("lines")), together)
+
+
+def measure(documents: DataFrame) -> DataFrame:
+    """Adds the measures of each text as columns."""
+    names = ("n_words", "word_chars", "n_symbols", "n_repeat_words", "n_lines", "n_dup_lines", "base_failed")
+    documents = documents.withColumn("_measures", measures(F.col("text")))
+    return documents.withColumns({name: F.col(f"_measures.{name}") for name in names}).drop("_measures")
+
+
+def _shares(of: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    words, lines = F.greatest(of("n_words"), F.lit(1)), F.greatest(of("n_lines"), F.lit(1))
     return {
-        "word_length": F.col("word_chars") / words,
-        "symbol_share": F.col("n_symbols") / words,
-        "repeated_lines": F.col("n_dup_lines") / lines,
-        "repeated_words": F.col("n_repeat_words") / words,
+        "word_length": of("word_chars") / words,
+        "symbol_share": of("n_symbols") / words,
+        "repeated_lines": of("n_dup_lines") / lines,
+        "repeated_words": of("n_repeat_words") / words,
     }
 
 
@@ -114,14 +125,21 @@ def limits(measured: DataFrame) -> DataFrame:
     return stored(joined.select("own_lang", "own_source", chosen.alias("limits")), "limits")
 
 
-def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
-    """Adds kept: whether a document passes the fixed rules and the limits of its language and source."""
-    own = F.col("lang").eqNullSafe(F.col("own_lang")) & F.col("source").eqNullSafe(F.col("own_source"))
+def _passes(of: Callable[[str], Column]) -> Column:
     over = F.lit(False)
-    for name, share in _shares().items():
+    for name, share in _shares(of).items():
         over |= share > F.col(f"limits.{name}")
-    joined = measured.join(limits, own, "left")
-    return joined.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(over, F.lit(False))).drop("own_lang", "own_source", "limits")
+    return ~of("base_failed") & ~F.coalesce(over, F.lit(False))
+
+
+def _with_limits(documents: DataFrame, limits: DataFrame) -> DataFrame:
+    own = F.col("lang").eqNullSafe(F.col("own_lang")) & F.col("source").eqNullSafe(F.col("own_source"))
+    return documents.join(limits, own, "left")
+
+
+def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
+    """Adds kept: whether a document passes the fixed rules and the limits of its language and source."""
+    return _with_limits(measured, limits).withColumn("kept", _passes(F.col)).drop("own_lang", "own_source", "limits")
 
 
 def good_documents(documents: DataFrame) -> DataFrame:
@@ -131,8 +149,10 @@ def good_documents(documents: DataFrame) -> DataFrame:
     without a language or source form groups of their own. Copies of a row are
     judged alike.
     """
+    bounds = limits(stored(measure(documents.select("text", "lang", "source")).drop("text"), "measures"))
     numbered = documents.select(*(F.col(name).alias(f"in_{i}") for i, name in enumerate(documents.columns)), "text", "lang", "source")
-    kept = judge(measure(numbered), limits(measure(documents.select("text", "lang", "source")))).where("kept")
+    # the measures stand in the filter once, so they are computed once
+    kept = _with_limits(numbered, bounds).where(let(measures(F.col("text")), lambda found: _passes(lambda name: found[name])))
     return kept.select(*(F.col(f"in_{i}").alias(name) for i, name in enumerate(documents.columns)))
 
 
