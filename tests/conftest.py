@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-import os
 import sys
 from pathlib import Path
 
 import pytest
 
+from datafolder import data_root
+
 ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1, named by TEST_DATA_DIR."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from tierbook.session import build_session

@@ -118,10 +118,17 @@ def test_kmeans_matches_brute_force_lloyd(spark, sf001):
 
 def test_kmeans_ties_go_to_the_lower_centre(spark):
     df = spark.createDataFrame([(0,), (10,), (5,)], "a bigint")
-    result = analytics.kmeans_1d(df, "a", (0.0, 10.0), max_rounds=1)
+    result = analytics.kmeans_1d(df, "a", (0.0, 10.0))
     assert result[0][1] == 2 and result[1][1] == 1
 
 
+def test_forecast_covers_customers_without_recent_activity(spark):
+    monthly = spark.createDataFrame([("now", 99, 120), ("long ago", 10, 500)], "customer_id string, m int, y bigint")
+    rows = {r.customer_id: r for r in analytics.forecast_next_month(monthly, 100).collect()}
+    assert rows["long ago"].forecast_accumulated == 0 and rows["long ago"].months == 0
+    assert rows["now"].forecast_accumulated > 10 and rows["now"].months == 1
+
+
 def test_forecast_beats_zero_on_held_out_month(spark, sf001):
     """On the feed's last month, held out, the forecast has a lower squared error than forecasting zero."""
     from tierbook import sources

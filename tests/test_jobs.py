@@ -234,6 +234,17 @@ def test_typed_ingest_is_idempotent_and_quarantines(spark, tmp_path):
     assert bad == [("f1", 1), ("f1", 3), ("f1", 4)]
 
 
+def test_late_file_adds_to_a_loaded_month(spark, tmp_path):
+    # Lines made up for the test: two files for the same month, each with a line that cannot be typed.
+    schema, line = "file_name string, line_no bigint, line string", "{},2024,3,1,0,1,500,31.25,0,2.50"
+    table, quarantine = str(tmp_path / "typed"), str(tmp_path / "quarantine")
+    for name in ("first", "late", "first"):
+        lines = spark.createDataFrame([(name, 1, line.format(name)), (name, 2, "short")], schema)
+        ingest_activity_lines_job(spark, lines, table, quarantine)
+    assert sorted(r.customer_id for r in read_typed_activity(spark, table).collect()) == ["first", "late"]
+    assert sorted(r.file_name for r in spark.read.parquet(quarantine).collect()) == ["first", "late"]
+
+
 def test_command_line_runs_both_jobs(spark, tmp_path, capsys):
     from tierbook.__main__ import main
 

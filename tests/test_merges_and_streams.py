@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rowcompare import rows_of
@@ -110,9 +111,12 @@ def test_feed_stream_restarts_and_matches_batch(spark, tmp_path):
     assert rows_of(feed_streams.read_state(spark, store, feed_streams.TIERS)) == rows_of(build_segmentation_from_feed(feed))
     alerts = [r.customer_id for r in feed_streams.read_state(spark, store, feed_streams.ALERTS).collect()]
     assert alerts == ["b "]
-    # Replaying an already committed batch changes nothing.
+    # Replaying the batch committed last changes nothing; an older one shows a foreign checkpoint and is refused.
     before = rows_of(feed_streams.read_state(spark, store, feed_streams.TOTALS))
-    feed_streams.FeedStateUpdater(store, tables)(_feed(spark, rows), 0)
+    updater, last = feed_streams.FeedStateUpdater(store, tables), VersionedStore(spark, store).latest().version
+    updater(_feed(spark, rows), last)
+    with pytest.raises(ValueError, match="checkpoint"):
+        updater(_feed(spark, rows), last - 1)
     assert rows_of(feed_streams.read_state(spark, store, feed_streams.TOTALS)) == before
 
 

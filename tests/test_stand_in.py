@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_root
+from datafolder import data_root
 from tierbook.plans.stand_in import segmentation_on_orders_stand_in
 
 # Customers, accumulated and redeemed per tier (1, 2, 3) of the stand-in ledger at each data size.

@@ -189,7 +189,7 @@ def _nearest(value, centres: Sequence[float]):
     return best
 
 
-def kmeans_1d(values: DataFrame, column: str, start: Sequence[float], max_rounds: int = 1000) -> list[tuple[float, int, int | None, int | None]]:
+def kmeans_1d(values: DataFrame, column: str, start: Sequence[float]) -> list[tuple[float, int, int | None, int | None]]:
     """Lloyd's k-means on one integer column; returns (centre, members, min, max) per centre, in start order.
 
     Runs on the histogram of distinct values (value, count), so each round is an
@@ -201,7 +201,7 @@ def kmeans_1d(values: DataFrame, column: str, start: Sequence[float], max_rounds
         centres = list(start)
         previous: list[float] | None = None
         stats: dict[int, tuple[int, int, int, int]] = {}
-        for _ in range(max_rounds):
+        while True:
             staged = hist.select("v", "c", _nearest(F.col("v"), centres).alias("seg"))
             if previous is not None:
                 staged = staged.withColumn("moved", _nearest(F.col("v"), previous) != F.col("seg"))
@@ -259,7 +259,7 @@ TREND_WEIGHT = 0.5
 
 
 def forecast_next_month(monthly: DataFrame, target: int, window: int = 12, trend_weight: float = TREND_WEIGHT) -> DataFrame:
-    """Per customer, forecast accumulated points for month index `target` from the `window` months before it.
+    """Per customer with any earlier month, forecast accumulated points for month index `target` from the `window` months before it.
 
     Months without activity count as zero. The forecast is the window mean plus
     `trend_weight` times the least-squares trend extrapolated to the target
@@ -267,9 +267,12 @@ def forecast_next_month(monthly: DataFrame, target: int, window: int = 12, trend
     densification): with x = 0..window-1 the sums of x and x^2 are constants.
     """
     first = target - window
-    rows = monthly.where((F.col("m") >= first) & (F.col("m") < target)).withColumn("x", F.col("m") - F.lit(first))
-    agg = rows.groupBy("customer_id").agg(
-        F.sum("y").cast("double").alias("sy"), F.sum(F.col("x") * F.col("y")).cast("double").alias("sxy"), F.count(F.lit(1)).alias("months")
+    recent = F.col("m") >= first
+    points = F.when(recent, F.col("y")).otherwise(0)
+    agg = monthly.where(F.col("m") < target).groupBy("customer_id").agg(
+        F.sum(points).cast("double").alias("sy"),
+        F.sum((F.col("m") - F.lit(first)) * points).cast("double").alias("sxy"),
+        F.count(F.when(recent, 1)).alias("months"),
     )
     n = float(window)
     sx = n * (n - 1) / 2
@@ -282,11 +285,12 @@ def forecast_next_month(monthly: DataFrame, target: int, window: int = 12, trend
 
 
 def next_month_points_forecast(spark: SparkSession, folder: str, window: int = 12, trend_weight: float = TREND_WEIGHT) -> DataFrame:
-    """Forecast of each active customer's accumulated points for the month after the feed's last month.
+    """Forecast of each customer's accumulated points for the month after the feed's last month.
 
-    Customers with activity in the trailing `window` months are forecast; the
-    forecast is their trailing mean plus a damped least-squares trend, an
-    estimate of expected points suited to summing into programme totals.
+    The forecast is the mean of the trailing `window` months plus a damped
+    least-squares trend, an estimate of expected points suited to summing into
+    programme totals. Customers without activity in these months are expected to
+    earn nothing.
     """
     feed = sources.flight_activity(spark, folder)
     monthly = monthly_accumulated(feed)

@@ -7,7 +7,10 @@ shared work folder and return the written result read back as a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,11 +92,7 @@ def segmentation_through_totals_files(spark: SparkSession, folder: str) -> DataF
 def validate_ledger_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Classify export lines and write the rejected ones (file, line number, status, line) to a quarantine table."""
     classified = lines.transform(classify_ledger_lines)
-    kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept.where(F.col("status") != ACCEPTED).select("file_name", "line_no", "status", "line").write.parquet(quarantine_path)
-    finally:
-        kept.unpersist()
+    classified.where(F.col("status") != ACCEPTED).select("file_name", "line_no", "status", "line").write.parquet(quarantine_path)
     return classified.select("file_name", "line_no", "status", "customer_id")
 
 
@@ -105,11 +104,7 @@ def ledger_line_validation_job(spark: SparkSession, folder: str) -> DataFrame:
 def validate_totals_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Classify totals lines and write the rejected ones (file, line number, status, line) to a quarantine table."""
     classified = lines.transform(classify_totals_lines)
-    kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept.where(F.col("status") != "accepted").select("file_name", "line_no", "status", "line").write.parquet(quarantine_path)
-    finally:
-        kept.unpersist()
+    classified.where(F.col("status") != "accepted").select("file_name", "line_no", "status", "line").write.parquet(quarantine_path)
     return classified.select("file_name", "line_no", "status", "customer_id", "accumulated", "redeemed")
 
 
@@ -178,50 +173,61 @@ def type_activity_lines(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFr
     return typed.drop("_parts", *[f"_f{i}" for i in range(1, 10)])
 
 
+_LOADS_SCHEMA = "file_name string, load string"
+
+
+def _loads(spark: SparkSession, table_path: str) -> DataFrame:
+    """The files loaded so far and the load that brought each of them."""
+    try:
+        return spark.read.schema(_LOADS_SCHEMA).parquet(f"{table_path}/_loads")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _LOADS_SCHEMA)
+
+
 def ingest_activity_lines_job(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Load export lines into a typed table partitioned by activity year and month, quarantining the rest.
+    """Load new export files into a typed table partitioned by activity year and month, quarantining untypable lines.
 
-    The typed table is written with dynamic partition overwrite: a run replaces
-    exactly the year-month partitions present in its input, so rerunning over
-    the same files leaves the table unchanged. Rejected lines keep their file
-    name and line number.
+    Each run appends a folder of its own and then lists its files as loaded, so
+    late files add to a month and earlier rows stay. Files already listed are
+    skipped: rerunning over the same files changes nothing. An interrupted run
+    leaves a folder that is never read. Rejected lines keep their file name and
+    line number.
     """
-    # Lines are typed once and kept (memory, spilling to disk) for both writes.
-    # Filtering the kept rows also stops the `accepted` test from being pushed
-    # below the typing projection, where it would repeat the whole parse.
-    typed = type_activity_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = lines.join(_loads(spark, table_path).select("file_name"), "file_name", "left_anti").select(*lines.columns)
+    if fresh.isEmpty():
+        return
+    load = uuid.uuid4().hex
+    # Filtering kept rows stops the `accepted` test from being pushed below the
+    # typing projection, where it would repeat the whole parse.
+    typed = type_activity_lines(fresh).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # No repartition by month before the write: a month may hold a large share
         # of the lines, and every task writing its own files for each month it
         # holds keeps the work spread evenly.
-        (
-            typed.where("accepted")
-            .select(*TYPED_ACTIVITY_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("activity_year", "activity_month")
-            .parquet(table_path)
-        )
-        typed.where(~F.col("accepted")).select("file_name", "line_no", "line").write.mode("overwrite").parquet(quarantine_path)
+        accepted = typed.where("accepted").select(*TYPED_ACTIVITY_COLUMNS)
+        accepted.write.partitionBy("activity_year", "activity_month").parquet(f"{table_path}/load={load}")
+        typed.where(~F.col("accepted")).select("file_name", "line_no", "line").write.parquet(f"{quarantine_path}/load={load}")
+        typed.select("file_name").distinct().withColumn("load", F.lit(load)).write.mode("append").parquet(f"{table_path}/_loads")
     finally:
         typed.unpersist()
 
 
 def read_typed_activity(spark: SparkSession, table_path: str) -> DataFrame:
-    """The typed activity table with its columns in their defined order."""
-    df = spark.read.parquet(table_path)
-    return df.select(
+    """The rows of all finished loads with their columns in their defined order."""
+    rows = spark.read.parquet(table_path).withColumn("load", F.col("load").cast("string"))
+    finished = rows.join(_loads(spark, table_path).select("load").distinct(), "load", "left_semi")
+    return finished.select(
         *[F.col(c).cast("int").alias(c) if c in ("activity_year", "activity_month") else F.col(c) for c in TYPED_ACTIVITY_COLUMNS]
     )
 
 
 def ingest_activity_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the raw exports into a fresh typed table (twice, to show a rerun changes nothing) and read it back."""
+    """Load the raw exports into a fresh typed table and read it back."""
     table = fresh_folder(spark, "typed-activity")
     quarantine = fresh_folder(spark, "typed-activity-quarantine")
-    lines = sources.activity_lines(spark, folder)
-    ingest_activity_lines_job(spark, lines, table, quarantine)
-    ingest_activity_lines_job(spark, lines, table, quarantine)
+    ingest_activity_lines_job(spark, sources.activity_lines(spark, folder), table, quarantine)
     return read_typed_activity(spark, table)
 
 

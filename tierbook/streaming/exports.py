@@ -57,7 +57,7 @@ class ExportTotalsUpdater:
         spark = batch.sparkSession
         store = VersionedStore(spark, self.store_path)
         latest = store.latest()
-        if latest is not None and latest.version >= batch_id:
+        if store.has_batch(latest, batch, batch_id):
             return
         merged_files = store.read("files", FILES_SCHEMA, latest)
         fresh = batch.join(merged_files.select("file_name"), "file_name", "left_anti")
