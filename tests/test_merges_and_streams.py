@@ -194,3 +194,23 @@ def test_snapshot_log_stream_restarts_and_keeps_latest_versions(spark, tmp_path)
     # Exact re-deliveries (the repeated slice and the duplicate row) were not appended twice.
     distinct = _feed(spark).dropDuplicates(["activity_id", "ingest_ts"]).count()
     assert spark.read.parquet(log).count() == distinct
+
+
+def test_month_stays_open_for_its_allowance(spark, tmp_path):
+    """A January delivery that arrives in February counts; a version replaced by one without points does not."""
+    from tierbook.streaming.routing import read_windowed_points, run_windowed_points
+
+    names = FEED_SCHEMA.fieldNames()
+
+    def row(activity_id, month, points, day):
+        base = dict(zip(names, _feed_rows()[0]))
+        new = dict(activity_id=activity_id, activity_month=month, loyalty_number="a", points_accumulated=points, points_redeemed=0.0)
+        return tuple({**base, **new, "event_ts": _ts(day), "ingest_ts": _ts(day)}[n] for n in names)
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    steps = [[row(1, 1, 10.0, 3), row(2, 1, 7.0, 4), row(2, 1, None, 5)], [row(3, 2, 1.0, 31)], [row(4, 1, 5.0, 32)], [row(5, 6, 1.0, 152)], [row(6, 7, 1.0, 182)]]
+    for i, rows in enumerate(steps):
+        _land_feed(spark, rows, landing, f"s{i}")
+        run_windowed_points(spark, f"{landing}/s*", out, str(tmp_path / "cp"), partitions=1)
+    found = {r.activity_month: (r.accumulated, r.records) for r in read_windowed_points(spark, out).collect()}
+    assert found[1] == (15, 2)
