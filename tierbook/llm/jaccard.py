@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from tierbook.llm.tables import id_and_text, read_table, stored
 from tierbook.llm.words import has_code, mix, shingles, split_words, text_slices
 
 _SCHEMES = 6
+#: Bits in which a set's shingles leave a mark.
+BITMAP = 2048
 GROWTH = 11
 
 
@@ -50,8 +53,8 @@ def size_bands(similarity: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def part_signatures(sets: Sets, similarity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Signatures (value, row, assured): two different sets that are similar enough share at least `assured` of them, one or more.
+def part_signatures(sets: Sets, similarity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures (value, row): two different sets that are similar enough share at least one.
 
     Sets up to size r that reach the similarity differ in at most
     k = 2r(100 - s) / (100 + s) shingles. The shingle domain is dealt into groups
@@ -64,7 +67,7 @@ def part_signatures(sets: Sets, similarity: int) -> tuple[np.ndarray, np.ndarray
     """
     bands = size_bands(similarity)
     own = np.searchsorted(bands, sets.sizes, "right") - 1
-    found, holders, assured = [], [], []
+    found, holders = [], []
     for step in (0, 1):
         band = own + step
         active = (sets.sizes > 0) & (band > 0)
@@ -92,32 +95,28 @@ def part_signatures(sets: Sets, similarity: int) -> tuple[np.ndarray, np.ndarray
             group = np.arange(len(group_row)) - at[group_row]
             salt = mix((band[group_row] * _SCHEMES + scheme).astype(np.uint64) << np.uint64(40) | group.astype(np.uint64))
             sound = np.bincount(group_row, weights=filled.sum(axis=1) >= 2, minlength=len(active))
-            spare = np.maximum(sound - needed + 1, 1).astype(np.int64)
             for left_out in range(3):
                 a, b = (left_out + 1) % 3, (left_out + 2) % 3
                 some = filled[:, a] | filled[:, b]
                 found.append(mix(mix(parts[some, a] + salt[some]) + parts[some, b] + np.uint64(left_out)))
                 holders.append(group_row[some])
-                assured.append(spare[group_row[some]])
             active = active & (sound < needed)
         rows = np.flatnonzero(active)
         found.append(mix(band[rows].astype(np.uint64)))
         holders.append(rows)
-        assured.append(np.ones(len(rows), np.int64))
-    return np.concatenate(found), np.concatenate(holders), np.concatenate(assured)
+    return np.concatenate(found), np.concatenate(holders)
 
 
 def _candidates(documents: DataFrame, size: int, similarity: int) -> DataFrame:
-    """Links key, owner, head between set identities that share a signature, with the size and assured count of both."""
+    """Links key, owner, head between set identities that share a signature, with the size of both."""
 
     def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sets = Sets(batch.column("text"), size)
-        value, row, assured = part_signatures(sets, similarity)
-        return value, sets.identity[row], (np.minimum(sets.sizes[row], 2**23 - 1) * 256 + np.minimum(assured, 255)).astype(np.int32)
+        value, row = part_signatures(sets, similarity)
+        return value, sets.identity[row], sets.sizes[row].astype(np.int32)
 
     links = linked_by_key(documents.select("text"), keys, text_slices)
-    both = [expr for name, place in (("owner", "place"), ("head", "head_place")) for expr in (name, f"{place} >> 8 {name}_size", f"{place} & 255 {name}_assured")]
-    return links.selectExpr("key", *both)
+    return links.selectExpr("key", "owner", "place owner_size", "head", "head_place head_size")
 
 
 def _sizes_fit(one: str, other: str, similarity: int) -> Column:
@@ -125,7 +124,7 @@ def _sizes_fit(one: str, other: str, similarity: int) -> Column:
 
 
 def _described(documents: DataFrame, size: int, wanted: Sieve) -> DataFrame:
-    """Per document its set's identity and size, and the set itself where `wanted` asks for it."""
+    """Per document its set's identity and size, and where `wanted` asks for it the set itself and a bitmap of it."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -134,10 +133,14 @@ def _described(documents: DataFrame, size: int, wanted: Sieve) -> DataFrame:
             keep = ~missing[sets.rows]
             bounds = np.r_[0, np.cumsum(np.where(missing, 0, sets.sizes))].astype(np.int32)
             members = pa.ListArray.from_arrays(pa.array(bounds), pa.array(sets.codes[keep].view(np.int64)), mask=pa.array(missing))
-            names = ["doc_id", "n_shingles", "identity", "members"]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets.sizes.astype(np.int64)), pa.array(sets.identity), members], names=names)
+            marks = np.zeros((len(batch), BITMAP), bool)
+            marks[sets.rows, (sets.codes % np.uint64(BITMAP)).astype(np.int64)] = True
+            bits = pa.array([None if none else row.tobytes() for none, row in zip(missing, np.packbits(marks, axis=1), strict=True)], pa.binary())
+            names = ["doc_id", "n_shingles", "identity", "members", "bits"]
+            sizes = pa.array(sets.sizes.astype(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, pa.array(sets.identity), members, bits], names=names)
 
-    return documents.mapInArrow(describe, "doc_id long, n_shingles long, identity long, members array<long>")
+    return documents.mapInArrow(describe, "doc_id long, n_shingles long, identity long, members array<long>, bits binary")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -150,6 +153,46 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return both.where(common * 100 >= (total - common) * similarity).select("a", "b")
 
 
+def _across_labels(members: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of a group's members in different components whose bitmaps allow the similarity.
+
+    A bit that only one of two sets has marks a shingle that the other lacks, so
+    differing bits never exceed differing shingles and no similar pair is lost.
+    Groups are compared block by block inside their task; only pairs that pass leave it.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: pa.Table | None = None
+        for batch in chain(batches, [None]):
+            if batch is None and rest is None:
+                return
+            rows = rest if batch is None else pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
+            key = rows["key"].to_numpy()
+            whole = len(key) if batch is None else int(np.searchsorted(key, key[-1])) if len(key) else 0
+            rest = rows.slice(whole)
+            if whole:
+                yield pairs(key[:whole], rows.slice(0, whole).combine_chunks())
+
+    def pairs(key: np.ndarray, rows: pa.Table) -> pa.RecordBatch:
+        node, label, size = (rows[name].to_numpy().astype(np.int64) for name in ("node", "label", "size"))
+        bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(key), -1)
+        cuts = np.r_[np.flatnonzero(np.r_[True, key[1:] != key[:-1]]), len(key)]
+        found = [np.zeros((2, 0), np.int64)]
+        for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+            step = max(1, 50_000 // (end - begin))
+            for at in range(begin, end, step):
+                one, other = slice(at, min(at + step, end)), slice(begin, end)
+                differ = np.bitwise_count(bits[one, None] ^ bits[None, other]).sum(axis=2, dtype=np.int64)
+                near = differ * (100 + similarity) <= (size[one, None] + size[None, other]) * (100 - similarity)
+                a, b = np.nonzero(near & (label[one, None] < label[None, other]))
+                found.append(np.stack([node[at + a], node[begin + b]]))
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    grouped = members.select("key", "node", "label", "size", "bits").repartition("key").sortWithinPartitions("key")
+    return grouped.mapInArrow(compare, "a long, b long").distinct()
+
+
 def jaccard_components(documents: DataFrame, size: int = 4, similarity: int = 85) -> DataFrame:
     """Groups documents linked by a Jaccard similarity of at least `similarity` percent.
 
@@ -162,27 +205,21 @@ def jaccard_components(documents: DataFrame, size: int = 4, similarity: int = 85
 
     Equal sets count once. Signature groups are first linked as stars. Where a
     group still spans several components, its members in different components are
-    compared too if they share as many signatures as similar sets must, so no link
-    between different texts is lost.
+    compared too, so no link between different texts is lost.
     """
     documents = id_and_text(documents)
     candidates = stored(_candidates(documents, size, similarity), "signatures")
     described = stored(_described(documents, size, Sieve(candidates.select("owner").union(candidates.select("head")))), "sets")
-    sets = stored(described.where("members is not null").groupBy("identity").agg(F.first("members").alias("members")), "sets")
+    sets = stored(described.where("members is not null").groupBy("identity").agg(F.first("members").alias("members"), F.first("bits").alias("bits")), "sets")
     stars = candidates.where(_sizes_fit("owner_size", "head_size", similarity)).select(F.col("owner").alias("a"), F.col("head").alias("b")).distinct()
     links = stored(_similar(stars, sets, similarity), "links")
     labels = stored(connected_components(links), "labels")
 
-    owners, heads = (candidates.select("key", *(F.col(f"{x}{y}").alias(f"node{y}") for y in ("", "_size", "_assured"))) for x in ("owner", "head"))
+    owners, heads = (candidates.select("key", F.col(name).alias("node"), F.col(f"{name}_size").alias("size")) for name in ("owner", "head"))
     members = owners.union(heads).distinct().join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     split = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
-    open_members = stored(members.join(split, "key"), "members")
-    other = open_members.select("key", *(F.col(name).alias(f"other_{name}") for name in open_members.columns if name != "key"))
-    pairs = open_members.join(other, "key").where(_sizes_fit("node_size", "other_node_size", similarity) & F.expr("label < other_label"))
-    shared = pairs.groupBy(F.col("node").alias("a"), F.col("other_node").alias("b")).agg(
-        F.count("*").alias("n"), F.max(F.greatest("node_assured", "other_node_assured")).alias("assured")
-    )
-    more = stored(_similar(shared.where("n >= assured").select("a", "b"), sets, similarity), "links")
+    open_members = members.join(split, "key").join(sets.select(F.col("identity").alias("node"), "bits"), "node")
+    more = stored(_similar(_across_labels(open_members, similarity), sets, similarity), "links")
     if not more.isEmpty():
         labels = stored(connected_components(links.union(more)), "labels")
 
