@@ -16,7 +16,7 @@ from tierbook.llm.tables import id_and_text, read_table, stored
 from tierbook.llm.words import has_code, mix, shingles, split_words, text_slices
 
 _SCHEMES = 6
-#: Bits in which a set's shingles leave a mark.
+#: Bits of a set's parity map: each shingle flips one of them.
 BITMAP = 2048
 GROWTH = 11
 
@@ -124,7 +124,7 @@ def _sizes_fit(one: str, other: str, similarity: int) -> Column:
 
 
 def _described(documents: DataFrame, size: int, wanted: Sieve) -> DataFrame:
-    """Per document its set's identity and size, and where `wanted` asks for it the set itself and a bitmap of it."""
+    """Per document its set's identity and size, and where `wanted` asks for it the set itself and its parity map."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -133,8 +133,8 @@ def _described(documents: DataFrame, size: int, wanted: Sieve) -> DataFrame:
             keep = ~missing[sets.rows]
             bounds = np.r_[0, np.cumsum(np.where(missing, 0, sets.sizes))].astype(np.int32)
             members = pa.ListArray.from_arrays(pa.array(bounds), pa.array(sets.codes[keep].view(np.int64)), mask=pa.array(missing))
-            marks = np.zeros((len(batch), BITMAP), bool)
-            marks[sets.rows, (sets.codes % np.uint64(BITMAP)).astype(np.int64)] = True
+            place = sets.rows * BITMAP + (sets.codes % np.uint64(BITMAP)).astype(np.int64)
+            marks = np.bincount(place, minlength=len(batch) * BITMAP).reshape(-1, BITMAP) % 2 == 1
             bits = pa.array([None if none else row.tobytes() for none, row in zip(missing, np.packbits(marks, axis=1), strict=True)], pa.binary())
             names = ["doc_id", "n_shingles", "identity", "members", "bits"]
             sizes = pa.array(sets.sizes.astype(np.int64))
@@ -154,10 +154,11 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 
 
 def _across_labels(members: DataFrame, similarity: int) -> DataFrame:
-    """Pairs of a group's members in different components whose bitmaps allow the similarity.
+    """Pairs of a group's members in different components whose parity maps allow the similarity.
 
-    A bit that only one of two sets has marks a shingle that the other lacks, so
-    differing bits never exceed differing shingles and no similar pair is lost.
+    Shingles that two sets have in common flip the same bits in both maps, so the
+    maps differ in at most as many bits as the sets in shingles: no similar pair is
+    lost. Only shingles that differ can hide each other, which few of them do.
     Groups are compared block by block inside their task; only pairs that pass leave it.
     """
 
