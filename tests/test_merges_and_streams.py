@@ -179,6 +179,26 @@ def test_state_store_and_snapshot_paths_agree(spark, tmp_path):
     assert rows_of(snapshot) == rows_of(_feed(spark).transform(latest_versions))
 
 
+def test_alerts_do_not_depend_on_batches(spark, tmp_path):
+    first = dict(zip(FEED_SCHEMA.fieldNames(), _feed_rows()[0]))
+    # Deliveries made up for the test: over after the second, no longer after the third; the last corrects the second.
+    deliveries = [(1, 10.0, 0.0), (2, 0.0, 20.0), (3, 50.0, 0.0), (2, 0.0, 5.0)]
+    rows = [
+        tuple({**first, "activity_id": a, "points_accumulated": acc, "points_redeemed": red, "ingest_ts": _ts(day)}.values())
+        for day, (a, acc, red) in enumerate(deliveries)
+    ]
+    whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
+    _land_feed(spark, rows, whole, "s0")
+    for i, row in enumerate(rows):
+        _land_feed(spark, [row], parts, f"s{i}")
+    for landing in (whole, parts):
+        for tables in ((feed_streams.ALERTS,), (feed_streams.ALERTS, feed_streams.SNAPSHOT)):
+            store = f"{landing}-{len(tables)}"
+            feed_streams.run_feed_state(spark, f"{landing}/s*", store, f"{store}-cp", tables, 1)
+            alerts = feed_streams.read_state(spark, store, feed_streams.ALERTS).drop("batch_id")
+            assert [tuple(r) for r in alerts.collect()] == [("a", 10, 20, _ts(1))]
+
+
 def test_snapshot_log_stream_restarts_and_keeps_latest_versions(spark, tmp_path):
     from tierbook.streaming import snapshot_log
 

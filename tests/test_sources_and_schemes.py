@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-import pytest
+from pyspark.sql import functions as F
 
 from tierbook.operators import tiers
 from tierbook.sources import scan_customer_totals, scan_ledger_lines
@@ -27,22 +27,22 @@ def test_scan_customer_totals_reads_like_the_report_job(spark, tmp_path):
     assert got == [("", 3, 4), ("a", 5, 1), ("b", 7, 2)]
 
 
-def test_scheme_table_is_read_once_per_rank(spark):
-    rows = [(1, "s", 1, 10, "low"), (1, "s", 2, None, "high"), (1, "s", 1, 10, "low"), (2, "t", 1, None, "all")]
-    df = spark.createDataFrame(rows, "scheme_id int, scheme_name string, tier_rank int, upper_bound bigint, tier_label string")
-    assert tiers.scheme_tiers(df) == {1: [(1, 10, "low"), (2, None, "high")], 2: [(1, None, "all")]}
-
-
-def test_scheme_table_over_the_limit_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(tiers, "MAX_SCHEME_ROWS", 2)
-    rows = [(1, "s", r, r * 10, f"t{r}") for r in range(1, 4)]
-    df = spark.createDataFrame(rows, "scheme_id int, scheme_name string, tier_rank int, upper_bound bigint, tier_label string")
-    with pytest.raises(ValueError):
-        tiers.scheme_tiers(df)
+SCHEMES = "scheme_id int, scheme_name string, tier_rank int, upper_bound bigint, tier_label string"
 
 
 def test_tiers_under_schemes(spark):
     totals = spark.createDataFrame([("a", 5, 1), ("b", 10, 2), ("c", 11, 3), ("d", -4, 0)], "customer_id string, accumulated bigint, redeemed bigint")
-    schemes = {1: [(1, 10, "low"), (2, None, "high")], 2: [(1, None, "all")]}
-    got = sorted(tuple(r)[:6] for r in tiers.tier_summary_by_scheme(totals, schemes).collect())
-    assert got == [(1, 1, "low", 3, 11, 3), (1, 2, "high", 1, 11, 3), (2, 1, "all", 4, 22, 6)]
+    rows = [(1, "s", 2, None, "high"), (1, "s", 1, 10, "low"), (1, "s", 1, 10, "low"), (2, "t", 1, None, "all"), (3, "u", 1, 5, "capped")]
+    got = sorted(tuple(r)[:6] for r in tiers.tier_summary_by_scheme(totals, spark.createDataFrame(rows, SCHEMES)).collect())
+    assert got == [(1, 1, "low", 3, 11, 3), (1, 2, "high", 1, 11, 3), (2, 1, "all", 4, 22, 6), (3, 1, "capped", 2, 1, 1)]
+    assert tiers.tier_summary_by_scheme(totals, spark.createDataFrame([], SCHEMES)).count() == 0
+
+
+def test_many_schemes(spark):
+    totals = spark.createDataFrame([("a", 5, 1), ("b", 25, 2)], "customer_id string, accumulated bigint, redeemed bigint")
+    tier = F.when(F.col("id") % 3 == 2, None).otherwise((F.col("id") % 3 + 1) * 10)
+    schemes = spark.range(12_000).select(
+        F.floor(F.col("id") / 3).cast("int").alias("scheme_id"), (F.col("id") % 3 + 1).cast("int").alias("tier_rank"), tier.alias("upper_bound"), F.lit("t").alias("tier_label")
+    )
+    got = tiers.tier_summary_by_scheme(totals, schemes).groupBy("tier_rank", "customer_count").count().collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 4000), (3, 1, 4000)]

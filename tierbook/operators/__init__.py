@@ -24,7 +24,7 @@ from tierbook.operators.tiers import (
     assign_tier_number,
     format_tier_report,
     redemption_rate,
-    scheme_tiers,
+    scheme_list,
     tier_summary,
     tier_summary_by_scheme,
     tier_totals,
@@ -55,7 +55,7 @@ __all__ = [
     "round_points",
     "rounded_ledger_lines",
     "rounded_points",
-    "scheme_tiers",
+    "scheme_list",
     "split_ledger",
     "tier_summary",
     "tier_summary_by_scheme",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierbook.functions.tiers import STANDARD_BOUNDS, STANDARD_LABELS, redeemed_pct, summary_text, tier_label, tier_number
@@ -73,66 +73,39 @@ def format_tier_report(summary: DataFrame) -> DataFrame:
     )
 
 
-# Largest tier-scheme table accepted; the table is configuration and is read on
-# the driver to build one expression per scheme.
-MAX_SCHEME_ROWS = 10_000
+def scheme_list(schemes: DataFrame) -> DataFrame:
+    """A tier-scheme table as one row: an array of schemes, each with its tiers sorted by rank.
 
+    Of repeated rows for one scheme and rank the smallest bound counts, an open one first.
+    """
+    tiers = schemes.groupBy("scheme_id", "tier_rank").agg(F.min(F.struct("upper_bound", "tier_label")).alias("t"))
+    tier = F.struct("tier_rank", "t.upper_bound", "t.tier_label")
+    by_scheme = tiers.groupBy("scheme_id").agg(F.sort_array(F.collect_list(tier)).alias("tiers"))
+    return by_scheme.agg(F.collect_list(F.struct("scheme_id", "tiers")).alias("schemes"))
 
-def scheme_tiers(schemes: DataFrame) -> dict[int, list[tuple[int, int | None, str]]]:
-    """Read a tier-scheme table into {scheme_id: [(rank, upper_bound, label), ...]} sorted by rank.
 
-    Refuses tables larger than MAX_SCHEME_ROWS, since the table is configuration
-    and is turned into column expressions on the driver.
-    """
-    rows = schemes.select("scheme_id", "tier_rank", "upper_bound", "tier_label").limit(MAX_SCHEME_ROWS + 1).collect()
-    if len(rows) > MAX_SCHEME_ROWS:
-        raise ValueError(f"tier scheme table has more than {MAX_SCHEME_ROWS} rows")
-    out: dict[int, list[tuple[int, int | None, str]]] = {}
-    seen = set()
-    for r in rows:
-        if (r.scheme_id, r.tier_rank) in seen:
-            continue
-        seen.add((r.scheme_id, r.tier_rank))
-        out.setdefault(r.scheme_id, []).append((r.tier_rank, r.upper_bound, r.tier_label))
-    for tiers in out.values():
-        tiers.sort(key=lambda t: t[0])
-    return out
-
-
-def tier_summary_by_scheme(totals: DataFrame, schemes: dict[int, list[tuple[int, int | None, str]]]) -> DataFrame:
+def tier_summary_by_scheme(totals: DataFrame, schemes: DataFrame) -> DataFrame:
     """Tier summary of customer totals under every scheme, in one pass over the totals.
 
-    Each customer row gets one (scheme, tier) entry per scheme from a CASE
-    expression; the entries are exploded and aggregated. No join is needed, so
-    the customer totals are scanned once whatever the number of schemes.
+    `schemes` has scheme_id, tier_rank, upper_bound and tier_label, in any number
+    of rows. It reaches the totals as one array value, so they are read once
+    whatever the number of schemes, and nothing is read on the driver.
     A customer falls in the lowest-ranked tier whose upper bound is at least its
     accumulated total; a NULL bound takes everything left. A customer above every
     non-NULL bound of a scheme without a NULL bound gets no tier in that scheme.
     """
     acc = F.col("accumulated")
-    entries = []
-    for scheme_id, tiers in sorted(schemes.items()):
-        rank_expr = None
-        for rank, bound, _label in tiers:
-            cond = F.lit(True) if bound is None else (acc <= F.lit(bound))
-            rank_expr = F.when(cond, F.lit(rank)) if rank_expr is None else rank_expr.when(cond, F.lit(rank))
-        entries.append(F.struct(F.lit(scheme_id).alias("scheme_id"), rank_expr.alias("tier_rank")))
-    labels = [(sid, rank, label) for sid, tiers in schemes.items() for rank, _b, label in tiers]
-    label_map = F.create_map(*[x for sid, rank, label in labels for x in (F.lit(f"{sid}:{rank}"), F.lit(label))])
-    exploded = totals.select(F.explode(F.array(*entries)).alias("e"), "accumulated", "redeemed").select(
-        "e.scheme_id", "e.tier_rank", "accumulated", "redeemed"
-    )
-    summary = (
-        exploded.where(F.col("tier_rank").isNotNull())
-        .transform(tier_totals, ("scheme_id", "tier_rank"))
+
+    def placed(scheme: Column) -> Column:
+        fitting = F.filter(scheme["tiers"], lambda t: t["upper_bound"].isNull() | (acc <= t["upper_bound"]))
+        return F.struct(scheme["scheme_id"].alias("scheme_id"), F.get(fitting, F.lit(0)).alias("tier"))
+
+    entries = totals.withColumn("schemes", scheme_list(schemes).scalar())
+    entries = entries.select(F.explode(F.transform("schemes", placed)).alias("e"), "accumulated", "redeemed")
+    keys = [F.col("e.scheme_id").cast("int").alias("scheme_id"), F.col("e.tier.tier_rank").cast("int").alias("tier_rank"), "e.tier.tier_label"]
+    return (
+        entries.where("e.tier is not null")
+        .select(*keys, "accumulated", "redeemed")
+        .transform(tier_totals, ("scheme_id", "tier_rank", "tier_label"))
         .transform(with_redemption_rate)
     )
-    return summary.select(
-        F.col("scheme_id").cast("int").alias("scheme_id"),
-        F.col("tier_rank").cast("int").alias("tier_rank"),
-        label_map[F.concat_ws(":", F.col("scheme_id").cast("string"), F.col("tier_rank").cast("string"))].alias("tier_label"),
-        "customer_count",
-        "accumulated",
-        "redeemed",
-        "redeemed_pct",
-    )

@@ -25,7 +25,7 @@ from tierbook.operators.ledger import (
     parse_ledger_lines as _parse_ledger_lines,
     rounded_ledger_lines,
 )
-from tierbook.operators.tiers import scheme_tiers, tier_summary, tier_summary_by_scheme as _by_scheme
+from tierbook.operators.tiers import tier_summary, tier_summary_by_scheme as _by_scheme
 from tierbook.operators.totals import customer_totals
 
 
@@ -182,8 +182,7 @@ def file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def tier_summary_by_scheme(spark: SparkSession, folder: str) -> DataFrame:
     """Tier summary of the export customer totals under every configured tier scheme."""
-    schemes = scheme_tiers(sources.tier_schemes(spark, folder))
-    return _by_scheme(export_customer_totals(spark, folder), schemes)
+    return _by_scheme(export_customer_totals(spark, folder), sources.tier_schemes(spark, folder))
 
 
 def ledger_line_validation(spark: SparkSession, folder: str) -> DataFrame:
