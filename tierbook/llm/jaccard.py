@@ -7,6 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ _SCHEMES = 6
 #: Bits of a set's parity map: each shingle flips one of them.
 BITMAP = 2048
 GROWTH = 11
+#: Of how many of its smallest signatures a set tells the others, so that a pair is reported once.
+TOLD = 16
 
 
 class Sets:
@@ -160,6 +163,9 @@ def _across_labels(members: DataFrame, similarity: int) -> DataFrame:
     maps differ in at most as many bits as the sets in shingles: no similar pair is
     lost. Only shingles that differ can hide each other, which few of them do.
     Groups are compared block by block inside their task; only pairs that pass leave it.
+    A pair that meets under several signatures is left to the smallest one, as far
+    as the `told` signatures of both members show it: the smallest signature that
+    they share always reports them.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,6 +183,9 @@ def _across_labels(members: DataFrame, similarity: int) -> DataFrame:
     def pairs(key: np.ndarray, rows: pa.Table) -> pa.RecordBatch:
         node, label, size = (rows[name].to_numpy().astype(np.int64) for name in ("node", "label", "size"))
         bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(key), -1)
+        told = np.full((len(key), TOLD), np.iinfo(np.int64).max)
+        counts = pc.list_value_length(rows["told"]).to_numpy()
+        told[np.arange(TOLD) < counts[:, None]] = pc.list_flatten(rows["told"]).to_numpy()
         cuts = np.r_[np.flatnonzero(np.r_[True, key[1:] != key[:-1]]), len(key)]
         found = [np.zeros((2, 0), np.int64)]
         for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
@@ -186,11 +195,15 @@ def _across_labels(members: DataFrame, similarity: int) -> DataFrame:
                 differ = np.bitwise_count(bits[one, None] ^ bits[None, other]).sum(axis=2, dtype=np.int64)
                 near = differ * (100 + similarity) <= (size[one, None] + size[None, other]) * (100 - similarity)
                 a, b = np.nonzero(near & (label[one, None] < label[None, other]))
-                found.append(np.stack([node[at + a], node[begin + b]]))
+                a, b = at + a, begin + b
+                smaller = np.zeros(len(a), bool)
+                for i in range(TOLD):
+                    smaller |= (told[a, i] < key[a]) & (told[a, i, None] == told[b]).any(axis=1)
+                found.append(np.stack([node[a[~smaller]], node[b[~smaller]]]))
         a, b = np.unique(np.concatenate(found, axis=1), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    grouped = members.select("key", "node", "label", "size", "bits").repartition("key").sortWithinPartitions("key")
+    grouped = members.select("key", "node", "label", "size", "bits", "told").repartition("key").sortWithinPartitions("key")
     return grouped.mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -219,7 +232,9 @@ def jaccard_components(documents: DataFrame, size: int = 4, similarity: int = 85
     owners, heads = (candidates.select("key", F.col(name).alias("node"), F.col(f"{name}_size").alias("size")) for name in ("owner", "head"))
     members = owners.union(heads).distinct().join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     split = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
-    open_members = members.join(split, "key").join(sets.select(F.col("identity").alias("node"), "bits"), "node")
+    open_members = stored(members.join(split, "key"), "members")
+    told = open_members.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("key")), 1, TOLD).alias("told"))
+    open_members = open_members.join(told, "node").join(sets.select(F.col("identity").alias("node"), "bits"), "node")
     more = stored(_similar(_across_labels(open_members, similarity), sets, similarity), "links")
     if not more.isEmpty():
         labels = stored(connected_components(links.union(more)), "labels")
