@@ -196,10 +196,13 @@ def _across_labels(members: DataFrame, similarity: int) -> DataFrame:
                 near = differ * (100 + similarity) <= (size[one, None] + size[None, other]) * (100 - similarity)
                 a, b = np.nonzero(near & (label[one, None] < label[None, other]))
                 a, b = at + a, begin + b
-                smaller = np.zeros(len(a), bool)
                 for i in range(TOLD):
-                    smaller |= (told[a, i] < key[a]) & (told[a, i, None] == told[b]).any(axis=1)
-                found.append(np.stack([node[a[~smaller]], node[b[~smaller]]]))
+                    earlier = told[a, i] < key[a]
+                    found.append(np.stack([node[a[~earlier]], node[b[~earlier]]]))
+                    a, b = a[earlier], b[earlier]
+                    alone = (told[a, i, None] != told[b]).all(axis=1)
+                    a, b = a[alone], b[alone]
+                found.append(np.stack([node[a], node[b]]))
         a, b = np.unique(np.concatenate(found, axis=1), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
