@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from tierbook.llm.words import has_code, mix, shingles, split_words, text_slices
 _SCHEMES = 6
 #: Bits of a set's parity map: each shingle flips one of them.
 BITMAP = 2048
-GROWTH = 11
+GROWTH = 14
 #: Of how many of its smallest signatures a set tells the others, so that a pair is reported once.
 TOLD = 16
 
@@ -63,7 +63,7 @@ def part_signatures(sets: Sets, similarity: int) -> tuple[np.ndarray, np.ndarray
     k = 2r(100 - s) / (100 + s) shingles. The shingle domain is dealt into groups
     of three parts, more groups than k / 2, so one group has at most one
     difference and two of its parts agree: each pair of parts is a signature.
-    A set joins its own size band and, near its upper end, the next one. Empty
+    A set joins its own size band and every later one that a similar set can lie in. Empty
     pairs carry no signature; a set with too few well-filled groups to be sure
     of a filled common pair repeats with another dealing, and after the last one
     takes a signature that all such sets of its band share.
@@ -71,11 +71,13 @@ def part_signatures(sets: Sets, similarity: int) -> tuple[np.ndarray, np.ndarray
     bands = size_bands(similarity)
     own = np.searchsorted(bands, sets.sizes, "right") - 1
     found, holders = [], []
-    for step in (0, 1):
+    for step in count():
         band = own + step
         active = (sets.sizes > 0) & (band > 0)
         if step:
             active &= sets.sizes * 100 >= similarity * bands[band]
+            if not active.any():
+                break
         largest = bands[band + 1] - 1
         differ = 2 * largest * (100 - similarity) // (100 + similarity)
         needed = differ // 2 + 1
