@@ -1,4 +1,4 @@
-"""Benchmark items that turn up in training documents, also edited, by rare seeds and local alignment."""
+"""Benchmark items that turn up in training documents, also edited, by word seeds and local alignment."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierbook.llm.exchange import Sieve
@@ -14,8 +15,6 @@ from tierbook.llm.tables import read_table, stored
 from tierbook.llm.words import PLAIN, Words, has_code, shingles, split_words, text_slices
 
 SEED_WORDS = 3
-#: Of every so many seeds in a row of an item, the rarest one is looked up.
-REACH = 4
 _SPARE = 8
 
 
@@ -53,8 +52,20 @@ def best_alignments(texts: list[np.ndarray], items: list[np.ndarray]) -> tuple[n
     return best, end
 
 
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
+def _can_reach(batch: pa.RecordBatch, least_score: float) -> np.ndarray:
+    """Rows whose item has enough of its words in the text, in whatever order: no alignment scores higher than that."""
+    items, texts = batch.column("item"), batch.column("words")
+    lengths, widths = (pc.list_value_length(column).to_numpy() for column in (items, texts))
+    item_row, text_row = (np.repeat(np.arange(len(batch)) << 32, n) for n in (lengths, widths))
+    held = np.isin(item_row + pc.list_flatten(items).to_numpy(), text_row + pc.list_flatten(texts).to_numpy())
+    return np.bincount(item_row[held] >> 32, minlength=len(batch)) / lengths >= least_score
+
+
+def _align(batches: Iterator[pa.RecordBatch], least_score: float) -> Iterator[pa.RecordBatch]:
+    for whole in (batch.slice(at, 2048) for batch in batches for at in range(0, len(batch), 2048)):
+        whole = whole.filter(pa.array(_can_reach(whole, least_score)))
+        # texts of similar length are aligned together
+        whole = whole.take(pa.array(np.argsort(pc.list_value_length(whole.column("words")).to_numpy(), kind="stable")))
         for at in range(0, len(whole), 512):
             batch = whole.slice(at, 512)
             low, high, first = (batch.column(name).to_numpy() for name in ("low", "high", "first_word"))
@@ -82,38 +93,25 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_score: flo
     start_word, end_word: the best local alignment of the item in the document,
     its score divided by the item's words, for scores of at least `least_score`.
 
-    Seeds are three-word sequences. Their frequency over all documents decides
-    which are looked up: the rarest of every four in a row, so any six unchanged
-    words of an item are enough to find it. Items of fewer than three words and
-    texts without words (or null) match nothing; repeated rows of an id count as
-    one document.
+    Every three-word sequence of an item is looked up, common or not, so any three
+    unchanged words in a row are enough to find it. Items of fewer than three words
+    and texts without words (or null) match nothing; repeated rows of an id count
+    as one document.
     """
     text = F.lower(F.col("text").cast("string")).alias("text")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text)
     benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text)
     items = stored(benchmark.mapInArrow(_items, "item_id long, item array<int>, seeds array<long>"), "items")
     seeds = items.select("item_id", "item", F.posexplode("seeds").alias("place", "seed")).where(F.col("seed") != -1)
-    any_seed = Sieve(seeds.select("seed").distinct())
-
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            codes = shingles(split_words(batch.column("text"), PLAIN), SEED_WORDS)
-            seed, times = np.unique(codes[any_seed(codes) & has_code(codes)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(times)], names=["seed", "times"])
-
-    counts = documents.select("text").mapInArrow(frequencies, "seed long, times long").groupBy("seed").agg(F.sum("times").alias("times"))
-    ahead = Window.partitionBy("item_id", "item").orderBy("place").rowsBetween(0, REACH - 1)
-    ranked = seeds.join(counts, "seed", "left").withColumn("rarest", F.min(F.struct(F.coalesce("times", F.lit(0)).alias("times"), "place", "seed")).over(ahead))
-    rare = stored(ranked.where("rarest.times > 0").select("item_id", "item", "rarest.place", "rarest.seed").distinct(), "seeds")
-    rare_seed = Sieve(rare.select("seed").distinct())
-    longest = rare.agg(F.coalesce(F.max(F.size("item")), F.lit(0))).first()[0] + _SPARE
+    seed_sieve = Sieve(seeds.select("seed").distinct())
+    longest = seeds.agg(F.coalesce(F.max(F.size("item")), F.lit(0))).first()[0] + _SPARE
 
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Stretches of documents around seeds, wide enough for any item."""
         for batch in text_slices(batches):
             words = split_words(batch.column("text"), PLAIN)
             codes, rows = shingles(words, SEED_WORDS), words.rows
-            at = np.flatnonzero(rare_seed(codes) & has_code(codes))
+            at = np.flatnonzero(seed_sieve(codes) & has_code(codes))
             if not len(at):
                 continue
             row = rows[at]
@@ -140,10 +138,10 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_score: flo
     hits = found.select("doc_id", "first_word", "words", F.explode(F.arrays_zip("seeds", "places")).alias("hit"))
     hits = hits.select("doc_id", "first_word", "words", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("at"))
     start = F.col("at") - F.col("place")
-    pairs = hits.join(rare, "seed").groupBy("doc_id", "first_word", "item_id").agg(
+    pairs = hits.join(seeds, "seed").groupBy("doc_id", "first_word", "item_id").agg(
         F.min(start).alias("low"), F.max(start).alias("high"), F.first("words").alias("words"), F.first("item").alias("item")
     )
-    aligned = pairs.mapInArrow(_align, "doc_id long, item_id long, score double, start_word long, end_word long")
+    aligned = pairs.mapInArrow(lambda batches: _align(batches, least_score), "doc_id long, item_id long, score double, start_word long, end_word long")
     best = aligned.where(F.col("score") >= least_score).groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "start_word", "end_word")).alias("best"))
     return best.select("doc_id", "item_id", "best.*")
 
