@@ -78,6 +78,17 @@ def secret_spans(text: str) -> list[Span]:
     return sorted({*strong, *linked_spans(text, strong)}, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
+def covered_spans(text: str) -> list[Span]:
+    """The reported spans with overlapping ones joined; a joined span has the kind of its first part."""
+    joined: list[Span] = []
+    for start, end, kind in secret_spans(text):
+        if joined and start < joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(end, joined[-1][1]), joined[-1][2])
+        else:
+            joined.append((start, end, kind))
+    return joined
+
+
 def find_secrets(documents: DataFrame) -> DataFrame:
     """Returns doc_id and spans (kind, start, end in characters, end exclusive), one row per input row.
 
@@ -97,7 +108,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 def redact_secrets(documents: DataFrame) -> DataFrame:
     """Replaces every reported span of `text` by its kind in brackets, and sets n_chars where the table has it.
 
-    All rows and columns stay; null texts stay null.
+    Overlapping spans are replaced as one. All rows and columns stay; null texts stay null.
     """
     kind = documents.schema
 
@@ -105,10 +116,8 @@ def redact_secrets(documents: DataFrame) -> DataFrame:
         for batch in batches:
             at, texts = batch.schema.get_field_index("text"), []
             for text in batch.column("text").to_pylist():
-                done = len(text or "") + 1
-                for start, end, name in reversed(secret_spans(text or "")):
-                    end = min(end, done)  # spans of two kinds may overlap
-                    text, done = f"{text[:start]}[{name}]{text[end:]}", start
+                for start, end, name in reversed(covered_spans(text or "")):
+                    text = f"{text[:start]}[{name}]{text[end:]}"
                 texts.append(text)
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
