@@ -27,6 +27,21 @@ NOTICES = [
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", ["creative commons attribution noncommercial"]),
     ("unlicense", "this is free and unencumbered software released into the public domain", ["free and unencumbered software"]),
 ]
+_GNU = [
+    ("gpl-2", "gnu general public license", "version 2"),
+    ("gpl-3", "gnu general public license", "version 3"),
+    ("lgpl-2", "gnu library general public license", "version 2"),
+    ("lgpl-2.1", "gnu lesser general public license", "version 2 1"),
+    ("lgpl-3", "gnu lesser general public license", "version 3"),
+    ("agpl-3", "gnu affero general public license", "version 3"),
+]
+#: The usual file headers of these licences name the version after the licence or before it.
+for _label, _name, _version in _GNU:
+    _publisher = "as published by the free software foundation"
+    NOTICES += [
+        (_label, f"under the terms of the {_name} {_publisher} either {_version} of the license", [_name, _version]),
+        (_label, f"under the terms of {_version} of the {_name} {_publisher}", [_name, _version]),
+    ]
 #: So many of a notice's rarest words are looked up, and so many must agree on where the notice begins.
 RAREST, AGREEING = 4, 2
 LEAST_MATCH = 0.6
