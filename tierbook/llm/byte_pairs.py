@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import os
+import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
@@ -20,8 +22,12 @@ from tierbook.llm.words import text_slices
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Encoded pieces that a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 _PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: The same cuts for texts up to U+024F, with the character classes written out: twice as fast.
+_LETTERS, _DIGITS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
+_LATIN_PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_DIGITS}]+| ?[^{_SPACES}{_LETTERS}{_DIGITS}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
+_BEYOND_LATIN = re.compile("[^\0-ɏ]")
 #: Stands for letters and digits younger than the vocabulary's character tables, which count as signs there.
 _UNASSIGNED = "͸"
 
@@ -92,7 +98,9 @@ class BytePairs:
         return self.pieces_between(text)
 
     def pieces_between(self, text: str) -> list[str]:
-        if not text.isascii() and (young := {ord(c): _UNASSIGNED for c in set(text) if c > "԰" and unicodedata.category(c) == "Cn"}):
+        if not _BEYOND_LATIN.search(text):
+            return _LATIN_PIECES.findall(text)
+        if (young := {ord(c): _UNASSIGNED for c in set(text) if c > "԰" and unicodedata.category(c) == "Cn"}):
             return [text[m.start() : m.end()] for m in _PIECES.finditer(text.translate(young))]
         return _PIECES.findall(text)
 
@@ -163,14 +171,29 @@ def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
 
 
 def encoding_digests(documents: DataFrame, definition: str) -> DataFrame:
-    """Encodes every text and decodes it again: number of ids and digests of the ids and of the decoded text."""
-    decoded = decode_ids(encode_texts(documents, definition), definition)
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    """Encodes every text and decodes it again: number of ids and digests of the ids and of the decoded text.
+
+    Returns doc_id, n_tokens, ids_sha256 (decimal ids joined by commas) and
+    decoded_sha256 with one row per input row, repeated rows included. Null and
+    empty texts have no tokens. The ids never leave the task that made them.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = kept_pairs(shared.value)
+        decimal = {number: str(number) for number in pairs.strings}
+        for batch in text_slices(batches):
+            ids, bounds = pairs.encode(batch.column("text").to_pylist())
+            ids, bounds, found = ids.tolist(), bounds.tolist(), []
+            for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+                own = ids[begin:end]
+                joined = ",".join(map(decimal.__getitem__, own))
+                found.append((len(own), hashlib.sha256(joined.encode()).hexdigest(), hashlib.sha256(pairs.decode(own).encode()).hexdigest()))
+            n, of_ids, of_text = zip(*found, strict=True)
+            columns = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(of_ids), pa.array(of_text)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return id_and_text(documents).mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,8 @@ def _alphabet(separators: bytes) -> np.ndarray:
 SPACED = _alphabet(b" \t\n\v\f\r")
 #: Words are runs of ASCII letters, digits and all non-ASCII characters.
 PLAIN = _alphabet(bytes(b for b in range(128) if not chr(b).isalnum()))
+#: Words are runs of ASCII letters and all non-ASCII characters.
+LETTERS = _alphabet(bytes(b for b in range(128) if not chr(b).isalpha()))
 
 
 @dataclass
