@@ -7,6 +7,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,12 @@ from tierbook.llm.words import mix, split_words, text_slices
 _END = np.uint64(0xE0D0E0D0E0D0E0D1)
 #: At most so many of the most frequent words are known to every task.
 FREQUENT_WORDS = 65_536
-_TYPES = {"word": np.uint64, "context": np.uint32, "doc": np.uint16, "times": np.uint32, "ids": np.int64, "learn": np.uint8}
+#: Packed columns of a slice's words: distinct words with their times, and for each use its context and document.
+_USES = {"word": np.uint64, "times": np.uint32, "context": np.uint32, "doc": np.uint16}
+#: Packed columns of what a shard knows about a slice: sums for each document that has words there.
+_SUMS = {"doc": np.uint16, "known": np.uint32, "base": np.float64, "score": np.float64}
+#: Documents in a slice. The highest bit of a document's number says whether it is learned.
+_SLICE = 2**15
 
 
 def mapped(values: np.ndarray) -> np.ndarray:
@@ -159,12 +166,13 @@ def score_texts(documents: DataFrame, learn: str, weight: float = 1000.0) -> Dat
 
     Returns doc_id, n_tokens, n_known (tokens that were learned), train_tokens,
     base_score (the sum of log10 p(word)) and score (the sum under the bigram
-    model). Rows of one id count as one document; a null or empty text is only an
-    end; rows with a null condition are not learned. Without learned rows every
-    probability is that of an unknown word.
+    model), one row per input row, repeated ids included. A null or empty text is
+    only an end; rows with a null condition are not learned. Without learned rows
+    every probability is that of an unknown word.
 
     Bigrams meet by word. The most frequent words are known everywhere, so their
-    bigrams are dealt by word and context and no task holds all of one word.
+    bigrams are dealt by word and context and no task holds all of one word. The
+    sums of a slice's documents then return to where its ids are.
     """
     documents = id_and_text(documents).withColumn("learn", F.coalesce(F.expr(learn), F.lit(False)))
     shards = partitions(documents.sparkSession)
@@ -177,46 +185,55 @@ def score_texts(documents: DataFrame, learn: str, weight: float = 1000.0) -> Dat
     known, counts = known[order], frequent["times"].to_numpy(np.int64)[order]
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in text_slices(batches):
-            for at in range(0, len(batch), 60_000):
-                part = batch.slice(at, 60_000)
+            for at in range(0, len(batch), _SLICE):
+                part = batch.slice(at, _SLICE)
                 word, context, row = _tokens(part.column("text"))
+                learned = part.column("learn").to_numpy(zero_copy_only=False).astype(np.int64)
+                doc = (row | learned[row] * _SLICE).astype(np.uint16)
                 place = np.minimum(np.searchsorted(known, word), max(len(known) - 1, 0))
                 common = known[place] == word if len(known) else np.zeros(len(word), bool)
                 shard = (np.where(common, mix(word + mix(context)), word) % np.uint64(shards)).astype(np.int32)
-                order = np.argsort(word, kind="stable")
-                word, context, row, shard = word[order], context[order], row[order], shard[order]
-                grouped = np.argsort(shard, kind="stable")
-                word_, shard_ = word[grouped], shard[grouped]
-                first = np.flatnonzero(np.r_[True, (word_[1:] != word_[:-1]) | (shard_[1:] != shard_[:-1])])
-                runs = pack(shard_[first], {"word": word_[first], "times": np.diff(np.r_[first, len(word_)]).astype(np.uint32)})
-                uses = pack(shard, {"context": (context >> np.uint64(32)).astype(np.uint32), "doc": row.astype(np.uint16)})
-                ids, learned = part.column("doc_id"), part.column("learn")
-                full = np.ascontiguousarray(ids.fill_null(-(2**63)).to_numpy(zero_copy_only=False)).tobytes()
-                flags = learned.to_numpy(zero_copy_only=False).astype(np.uint8).tobytes()
-                same = [pa.array([x] * len(runs), pa.binary()) for x in (full, flags)]
-                yield pa.RecordBatch.from_arrays([*runs.columns, *uses.columns[1:], *same], names=["shard", *_TYPES_ORDER])
+                order = np.lexsort((word, shard))
+                word, context, doc, shard = word[order], context[order], doc[order], shard[order]
+                first = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (shard[1:] != shard[:-1])])
+                runs = pack(shard[first], {"word": word[first], "times": np.diff(np.r_[first, len(word)]).astype(np.uint32)})
+                uses = pack(shard, {"context": (context >> np.uint64(32)).astype(np.uint32), "doc": doc})
+                none = pa.nulls(len(runs), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([runs["shard"], pa.array([number] * len(runs)), *runs.columns[1:], *uses.columns[1:], none, none], names=names)
+                ids = pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part.column("doc_id"))
+                tokens = pa.array([np.bincount(row, minlength=len(part))], pa.list_(pa.int64()))
+                home = pa.array([number % shards], pa.int32())
+                yield pa.RecordBatch.from_arrays([home, pa.array([number]), *[pa.nulls(1, pa.binary())] * len(_USES), ids, tokens], names=names)
+                number += 1
 
     def answer(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[str, list[np.ndarray]] = {name: [] for name in _TYPES_ORDER}
-        base = 0
+        parts: dict[str, list[np.ndarray]] = {name: [] for name in _USES}
+        slices, ends = [], [0]
         for batch in packed:
+            is_home = pc.is_valid(batch["ids"])
+            at_home = batch.filter(is_home)
+            if len(at_home):
+                empty = [pa.nulls(len(at_home), pa.binary())] * len(_SUMS)
+                yield pa.RecordBatch.from_arrays([at_home["shard"], at_home["slice"], *empty, at_home["ids"], at_home["tokens"]], names=summed)
+            batch = batch.filter(pc.invert(is_home))
             for i in range(len(batch)):
-                row = {name: np.frombuffer(batch.column(name)[i].as_buffer(), _TYPES[name]) for name in _TYPES_ORDER}
-                ids, place = np.unique(row["doc"], return_inverse=True)
-                row |= {"doc": (place + base).astype(np.int32), "ids": row["ids"][ids], "learn": row["learn"][ids]}
-                base += len(ids)
-                for name in parts:
-                    parts[name].append(row[name])
-        if not base:
+                row = {name: np.frombuffer(batch[name][i].as_buffer(), kind) for name, kind in _USES.items()}
+                docs, place = np.unique(row["doc"], return_inverse=True)
+                parts["doc"].append(place + ends[-1])
+                for name in ("word", "times", "context"):
+                    parts[name].append(row[name].copy())
+                slices.append((batch["slice"][i].as_py(), docs))
+                ends.append(ends[-1] + len(docs))
+        if not slices:
             return
-        whole = {name: np.concatenate(x) for name, x in parts.items()}
-        parts.clear()
-        word, context, doc = np.repeat(whole["word"], whole["times"]), whole["context"], whole["doc"]
-        taught = whole["learn"][doc] == 1
+        word, times, context, doc = (np.concatenate(parts.pop(name)) for name in _USES)
+        word = np.repeat(word, times)
+        taught = np.concatenate([docs for _, docs in slices])[doc] >= _SLICE
         trie = Trie(word[taught], context[taught], known, counts, weight, total, types)
-        n = base
-        tokens, seen, plain, score = np.zeros(n), np.zeros(n), np.zeros(n), np.zeros(n)
+        n = ends[-1]
+        seen, plain, score = np.zeros(n), np.zeros(n), np.zeros(n)
         for at in range(0, len(word), 1_000_000):
             piece = slice(at, at + 1_000_000)
             node, times = trie.count(word[piece])
@@ -225,22 +242,42 @@ def score_texts(documents: DataFrame, learn: str, weight: float = 1000.0) -> Dat
             unseen = trie.floor + np.log10(times + 1)
             joint = np.where(place >= 0, trie.floor + trie.step * trie.values[np.maximum(place, 0)], unseen) if len(trie.values) else unseen
             who = doc[piece]
-            tokens += np.bincount(who, minlength=n)
             seen += np.bincount(who, times > 0, minlength=n)
             plain += np.bincount(who, np.log10((times + 1) / (total + types + 1)), minlength=n)
             # each word is the context of the next one, and the end that of the first
             score += np.bincount(who, joint - np.log10(times + weight), minlength=n)
-        ids = pa.array(whole["ids"], mask=whole["ids"] == -(2**63))
-        columns = [ids, pa.array(tokens.astype(np.int64)), pa.array(seen.astype(np.int64)), pa.array(plain), pa.array(score)]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    packed = documents.mapInArrow(scatter, packed_type(_TYPES_ORDER))
-    parts = regroup(packed).mapInArrow(answer, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
-    return parts.groupBy("doc_id").agg(*sums).withColumn("train_tokens", F.lit(total).cast("long"))
-
-
-_TYPES_ORDER = ["word", "times", "context", "doc", "ids", "learn"]
+        for at in range(0, len(slices), 1000):
+            numbers, docs = zip(*slices[at : at + 1000], strict=True)
+            cuts = list(zip(ends[at:], ends[at + 1 : at + 1001], strict=False))
+            sums = [[seen[a:b].astype(np.uint32).tobytes() for a, b in cuts], [plain[a:b].tobytes() for a, b in cuts], [score[a:b].tobytes() for a, b in cuts]]
+            columns = [pa.array([(d % _SLICE).astype(np.uint16).tobytes() for d in docs], pa.binary()), *(pa.array(x, pa.binary()) for x in sums)]
+            none = pa.nulls(len(numbers), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array([x % shards for x in numbers], pa.int32()), pa.array(numbers, pa.int64()), *columns, none, none], names=summed)
+
+    def add_up(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(packed)
+        if not batches:
+            return
+        rows = pa.Table.from_batches(batches)
+        home, parts = (rows.filter(x).combine_chunks() for x in (pc.is_valid(rows["ids"]), pc.is_null(rows["ids"])))
+        slices = home["slice"].to_numpy()
+        sizes = pc.list_value_length(home["ids"]).to_numpy()
+        begin, order = np.cumsum(sizes) - sizes, np.argsort(slices)
+        at = order[np.searchsorted(slices, parts["slice"].to_numpy(), sorter=order)]
+        doc, known_words, base, score = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in parts[name]]) for name, kind in _SUMS.items())
+        who, n = np.repeat(begin[at], pc.binary_length(parts["doc"]).to_numpy() // 2) + doc, int(sizes.sum())
+        sums = [np.bincount(who, x, minlength=n) for x in (known_words, base, score)]
+        columns = [pc.list_flatten(home["ids"]), pc.list_flatten(home["tokens"]), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])]
+        yield from pa.table(columns, names=["doc_id", "n_tokens", "n_known", "base_score", "score"]).combine_chunks().to_batches()
+
+    names, summed = (["shard", "slice", *packed, "ids", "tokens"] for packed in (_USES, _SUMS))
+
+    def types_of(packed: dict[str, type]) -> str:
+        return ", ".join(["shard int, slice long", *(f"{name} binary" for name in packed), "ids array<long>, tokens array<long>"])
+
+    sums = regroup(documents.mapInArrow(scatter, types_of(_USES))).mapInArrow(answer, types_of(_SUMS))
+    scored = regroup(sums).mapInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
 def _known_counts(word: np.ndarray, times: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
