@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -76,3 +77,5 @@ def test_packed_ids_equal_the_tokenizers_library(spark):
         parts.sort()
         assert [offset for offset, _ in parts] == [0, *np.cumsum([length for _, length in parts])[:-1]]
     assert pack_documents(rows.limit(0), read_definition()).isEmpty()
+    checked = pack_documents(rows, read_definition(), checksums=True).select("sequence_id", "offset", "ids_crc32").collect()
+    assert {tuple(r) for r in checked} == {(r.sequence_id, r.offset, zlib.crc32(r.ids)) for r in pack_documents(rows, read_definition()).collect()}

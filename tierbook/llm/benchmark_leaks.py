@@ -1,4 +1,4 @@
-"""Benchmark items that turn up in training documents, also edited, by word seeds and local alignment."""
+"""Benchmark items that turn up in training documents, also edited, by rare word pairs and local alignment."""
 
 from __future__ import annotations
 
@@ -7,15 +7,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierbook.llm.exchange import Sieve
 from tierbook.llm.tables import read_table, stored
 from tierbook.llm.words import PLAIN, Words, has_code, shingles, split_words, text_slices
 
-SEED_WORDS = 3
+SEED_WORDS = 2
+#: However short an item, this many of its words (or all of them) must match, edits deducted.
+LEAST_MATCH = 4
 _SPARE = 8
+#: Stretches of documents are cut at this many times the longest item, so no row carries a long text.
+_SPAN = 4
 
 
 def _short(words: Words) -> np.ndarray:
@@ -52,13 +56,18 @@ def best_alignments(texts: list[np.ndarray], items: list[np.ndarray]) -> tuple[n
     return best, end
 
 
+def least_match(length: np.ndarray, least_score: float) -> np.ndarray:
+    """The lowest score, in words, that counts for items of the given lengths."""
+    return np.maximum(np.ceil(length * least_score - 1e-9), np.minimum(length, LEAST_MATCH))
+
+
 def _can_reach(batch: pa.RecordBatch, least_score: float) -> np.ndarray:
     """Rows whose item has enough of its words in the text, in whatever order: no alignment scores higher than that."""
     items, texts = batch.column("item"), batch.column("words")
     lengths, widths = (pc.list_value_length(column).to_numpy() for column in (items, texts))
     item_row, text_row = (np.repeat(np.arange(len(batch)) << 32, n) for n in (lengths, widths))
     held = np.isin(item_row + pc.list_flatten(items).to_numpy(), text_row + pc.list_flatten(texts).to_numpy())
-    return np.bincount(item_row[held] >> 32, minlength=len(batch)) / lengths >= least_score
+    return np.bincount(item_row[held] >> 32, minlength=len(batch)) >= least_match(lengths, least_score)
 
 
 def _align(batches: Iterator[pa.RecordBatch], least_score: float) -> Iterator[pa.RecordBatch]:
@@ -79,10 +88,11 @@ def _align(batches: Iterator[pa.RecordBatch], least_score: float) -> Iterator[pa
             _, start = best_alignments([t[:e][::-1] for t, e in zip(texts, end, strict=True)], [x[::-1] for x in items])
             begin = np.array(begins) + first
             length = np.array([len(x) for x in items])
-            yield pa.RecordBatch.from_arrays(
+            aligned = pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("item_id"), pa.array(score / length), pa.array(begin + end - start), pa.array(begin + end)],
                 names=["doc_id", "item_id", "score", "start_word", "end_word"],
             )
+            yield aligned.filter(pa.array(score >= least_match(length, least_score)))
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_score: float = 0.5) -> DataFrame:
@@ -92,19 +102,34 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_score: flo
     of letters and digits, in lower case. Returns doc_id, item_id, score,
     start_word, end_word: the best local alignment of the item in the document,
     its score divided by the item's words, for scores of at least `least_score`.
-
-    Every three-word sequence of an item is looked up, common or not, so any three
-    unchanged words in a row are enough to find it. Items of fewer than three words
-    and texts without words (or null) match nothing; repeated rows of an id count
-    as one document.
+    At least four words, or all of a shorter item, must match after deducting edits.
+    Of places with equal scores the last one is given.
+
+    An alignment that scores s leaves at least s - 1 of the item's word pairs
+    unchanged. So it is enough to look up an item's rarest pairs, as many as leave
+    s - 2 others: nothing is missed, and common pairs are hardly ever looked up.
+    Items of a single word and texts without words (or null) match nothing;
+    repeated rows of an id count as one document.
     """
     text = F.lower(F.col("text").cast("string")).alias("text")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text)
     benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text)
     items = stored(benchmark.mapInArrow(_items, "item_id long, item array<int>, seeds array<long>"), "items")
-    seeds = items.select("item_id", "item", F.posexplode("seeds").alias("place", "seed")).where(F.col("seed") != -1)
-    seed_sieve = Sieve(seeds.select("seed").distinct())
-    longest = seeds.agg(F.coalesce(F.max(F.size("item")), F.lit(0))).first()[0] + _SPARE
+    seeds = items.select("item_id", F.size("item").alias("length"), F.posexplode("seeds").alias("place", "seed")).where(F.col("seed") != -1)
+    pair_sieve = Sieve(seeds.select("seed").distinct())
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            codes = shingles(split_words(batch.column("text"), PLAIN), SEED_WORDS)
+            seed, times = np.unique(codes[pair_sieve(codes) & has_code(codes)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(times)], names=["seed", "times"])
+
+    times = documents.select("text").mapInArrow(count_pairs, "seed long, times long").groupBy("seed").agg(F.sum("times").alias("times"))
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.coalesce("times", F.lit(0)), "seed", "place"))
+    needed = F.greatest(F.ceil(F.col("length") * least_score - 1e-9), F.least("length", F.lit(LEAST_MATCH)))
+    seeds = stored(seeds.join(times, "seed", "left").withColumn("rank", rank).where(F.col("rank") <= F.col("length") - needed + 1), "seeds")
+    seed_sieve = Sieve(seeds.where("times > 0").select("seed").distinct())
+    longest = items.agg(F.coalesce(F.max(F.size("item")), F.lit(0))).first()[0] + _SPARE
 
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Stretches of documents around seeds, wide enough for any item."""
@@ -115,7 +140,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_score: flo
             if not len(at):
                 continue
             row = rows[at]
-            new = np.flatnonzero(np.r_[True, (np.diff(at) > 2 * longest) | (np.diff(row) != 0)])
+            new = np.flatnonzero(np.r_[True, (np.diff(at) > 2 * longest) | (np.diff(row) != 0) | (np.diff(at // (_SPAN * longest)) != 0)])
             last = np.r_[new[1:], len(at)] - 1
             begin = np.maximum(at[new] - longest, words.bounds[row[new]])
             end = np.minimum(at[last] + longest, words.bounds[row[new] + 1])
@@ -138,11 +163,10 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_score: flo
     hits = found.select("doc_id", "first_word", "words", F.explode(F.arrays_zip("seeds", "places")).alias("hit"))
     hits = hits.select("doc_id", "first_word", "words", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("at"))
     start = F.col("at") - F.col("place")
-    pairs = hits.join(seeds, "seed").groupBy("doc_id", "first_word", "item_id").agg(
-        F.min(start).alias("low"), F.max(start).alias("high"), F.first("words").alias("words"), F.first("item").alias("item")
-    )
+    pairs = hits.join(seeds, "seed").groupBy("doc_id", "first_word", "item_id").agg(F.min(start).alias("low"), F.max(start).alias("high"), F.first("words").alias("words"))
+    pairs = pairs.join(items.select("item_id", "item"), "item_id")
     aligned = pairs.mapInArrow(lambda batches: _align(batches, least_score), "doc_id long, item_id long, score double, start_word long, end_word long")
-    best = aligned.where(F.col("score") >= least_score).groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "start_word", "end_word")).alias("best"))
+    best = aligned.groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "start_word", "end_word")).alias("best"))
     return best.select("doc_id", "item_id", "best.*")
 
 
