@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rowcompare import assert_same_rows, duck_rows, rows_of
-from tierbook.plans import archive, exports, feed, members, reconcile, stand_in
+from tierbook.plans import archive, bookings, cohorts, cube, exports, feed, matching, members, reconcile, stand_in
 
 ALL_TABLES = ["activity_lines", "totals_lines", "flight_activity", "members", "tier_schemes", "orders"]
 
@@ -53,6 +53,14 @@ CASES = {
     "tier_summary_by_card_type": (members.tier_summary_by_card_type, members.TIER_SUMMARY_BY_CARD_TYPE_SQL),
     "tier_summary_by_country": (members.tier_summary_by_country, members.TIER_SUMMARY_BY_COUNTRY_SQL),
     "reconcile_exports_with_feed": (reconcile.reconcile_exports_with_feed, reconcile.RECONCILE_EXPORTS_WITH_FEED_SQL),
+    "outstanding_points_by_earning_month": (bookings.outstanding_points_by_earning_month, bookings.OUTSTANDING_POINTS_BY_EARNING_MONTH_SQL),
+    "points_booking_journal": (bookings.points_booking_journal, bookings.POINTS_BOOKING_JOURNAL_SQL),
+    "retention_by_first_month": (cohorts.retention_by_first_month, cohorts.RETENTION_BY_FIRST_MONTH_SQL),
+    "membership_survival_curve": (cohorts.membership_survival_curve, cohorts.MEMBERSHIP_SURVIVAL_CURVE_SQL),
+    "promotion_effect": (cohorts.promotion_effect, cohorts.PROMOTION_EFFECT_SQL),
+    "points_cube": (cube.points_cube, cube.POINTS_CUBE_SQL),
+    "match_orphan_ids": (matching.match_orphan_ids, matching.MATCH_ORPHAN_IDS_SQL),
+    "repeated_export_files": (matching.repeated_export_files, matching.REPEATED_EXPORT_FILES_SQL),
     "segmentation_on_orders_stand_in": (stand_in.segmentation_on_orders_stand_in, stand_in.SEGMENTATION_ON_ORDERS_STAND_IN_SQL),
 }
 
