@@ -120,6 +120,49 @@ def test_feed_stream_restarts_and_matches_batch(spark, tmp_path):
     assert rows_of(feed_streams.read_state(spark, store, feed_streams.TOTALS)) == before
 
 
+@pytest.mark.parametrize("snapshot", [False, True], ids=["state store", "snapshot"])
+@pytest.mark.parametrize("batches", [1, 3])
+def test_second_stream_on_a_store_is_refused(spark, tmp_path, batches, snapshot):
+    """A new checkpoint counts its batches from 0 again, which must not look like a repeated batch."""
+    from pyspark.errors import StreamingQueryException
+
+    rows, landing, store = _feed_rows(), str(tmp_path / "landing"), str(tmp_path / "store")
+    tables = (feed_streams.TOTALS, feed_streams.SNAPSHOT) if snapshot else (feed_streams.TOTALS,)
+    for i in range(batches):
+        _land_feed(spark, rows[i : i + 1], landing, f"s{i}")
+    feed_streams.run_feed_state(spark, f"{landing}/s*", store, str(tmp_path / "cp"), tables, 1)
+    before = rows_of(feed_streams.read_state(spark, store, feed_streams.TOTALS))
+    _land_feed(spark, rows[4:], landing, "later")
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        feed_streams.run_feed_state(spark, f"{landing}/later", store, str(tmp_path / "other"), tables, 1)
+    assert rows_of(feed_streams.read_state(spark, store, feed_streams.TOTALS)) == before
+
+
+def test_second_export_stream_on_a_store_is_refused(spark, tmp_path):
+    from pyspark.errors import StreamingQueryException
+
+    store = str(tmp_path / "store")
+    # Export files made up for the test.
+    for name in ("a", "b"):
+        os.makedirs(tmp_path / name)
+        (tmp_path / name / f"{name}.csv").write_text("x,1,1,1,1,1,1,4,0\n")
+    export_streams.run_export_ingest(spark, str(tmp_path / "a"), store, str(tmp_path / "cp-a"))
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        export_streams.run_export_ingest(spark, str(tmp_path / "b"), store, str(tmp_path / "cp-b"))
+
+
+def test_merging_new_files_does_not_shuffle_lines(spark, tmp_path):
+    store = VersionedStore(spark, str(tmp_path / "totals"))
+    lines = spark.createDataFrame([("f1", "a,x,x,x,x,x,x,1.5,0")], "file_name string, line string")
+    merge_export_files(store, lines)
+    written = []
+    store.commit = lambda version, tables: written.append(tables)
+    merge_export_files(store, lines)
+    for table in written[0].values():
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert not [row for row in plan.splitlines() if "Join" in row and "line#" in row]
+
+
 def test_export_stream_quarantines_and_counts_files_once(spark, tmp_path):
     landing, store, checkpoint = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "cp")
     os.makedirs(landing)
