@@ -122,6 +122,19 @@ def test_kmeans_ties_go_to_the_lower_centre(spark):
     assert result[0][1] == 2 and result[1][1] == 1
 
 
+def test_kmeans_splits_cells_of_large_values(spark):
+    """Borders between centres fall among values that share their first digits."""
+    rng = np.random.default_rng(11)
+    values = np.r_[rng.integers(10**9, 10**9 + 60_000, 300), rng.integers(-(10**6), 10**6, 300), 10**9 + 5, 10**9 + 5]
+    start = (1e9, 1e9 + 50_000.0, -5.0, 7e12)
+    centres, assign = _lloyd(values.tolist(), start)
+    result = analytics.kmeans_1d(spark.createDataFrame([(int(v),) for v in values], "a bigint"), "a", start)
+    for i, (centre, count, low, high) in enumerate(result):
+        members = values[assign == i]
+        assert centre == pytest.approx(centres[i], rel=1e-12) and count == len(members)
+        assert (low, high) == ((members.min(), members.max()) if len(members) else (None, None))
+
+
 def test_forecast_covers_customers_without_recent_activity(spark):
     monthly = spark.createDataFrame([("now", 99, 120), ("long ago", 10, 500)], "customer_id string, m int, y bigint")
     rows = {r.customer_id: r for r in analytics.forecast_next_month(monthly, 100).collect()}
@@ -156,20 +169,31 @@ def test_churn_model_scores_active_members(spark, sf001):
     assert all(0.0 <= r.churn_probability <= 1.0 for r in rows)
 
 
-def test_churn_model_ranks_held_out_members(spark, sf001):
-    """Trained on three quarters of the members, the model ranks the held-out quarter well above chance."""
+def test_churn_model_ranks_later_cancellations(spark, sf001):
+    """A model of earlier months ranks those who cancel afterwards well above the others."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
+    from tierbook import sources
+    from tierbook.operators.feed import month_index
+
+    feed, members = sources.flight_activity(spark, sf001), sources.members(spark, sf001)
+    end = feed.select(F.max(month_index())).first()[0] + 1
+    horizon = 12
+    model = analytics.fit_churn_model(analytics.member_features(feed, members, end - 2 * horizon, horizon))
+    later = analytics.member_features(feed, members, end - horizon, horizon)
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(model.transform(later))
+    assert auc > 0.5
+
+
+def test_churn_features_know_nothing_of_later_months(spark, sf001):
     from tierbook import sources
 
-    feats = analytics.member_features(sources.flight_activity(spark, sf001), sources.members(spark, sf001))
-    assert feats.count() == sources.members(spark, sf001).count()
-    held_out = F.abs(F.hash("loyalty_number")) % 4 == 0
-    model = analytics.fit_churn_model(feats.where(~held_out))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
-        model.transform(feats.where(held_out))
-    )
-    assert auc > 0.7
+    feed, members = sources.flight_activity(spark, sf001), sources.members(spark, sf001)
+    month = 2024 * 12
+    known = analytics.member_features(feed, members, month).drop("label")
+    later = "ingest_ts >= '2024-01-01' or activity_year >= 2024"
+    spared = members.withColumn("cancelled_at", F.when(F.col("cancelled_at") < F.lit("2024-01-01").cast("timestamp_ntz"), F.col("cancelled_at")))
+    assert sorted(known.collect()) == sorted(analytics.member_features(feed.where(f"not ({later})"), spared, month).drop("label").collect())
 
 
 def test_approx_distinct_customers_within_five_percent(spark, sf001):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -177,60 +178,43 @@ _SEGMENT_SCHEMA = StructType(
 )
 
 
-def _nearest(value, centres: Sequence[float]):
-    """Index of the nearest centre; ties go to the centre with the lower value."""
-    order = sorted(range(len(centres)), key=lambda i: centres[i])
-    best = F.lit(order[0])
-    best_d = F.abs(value - F.lit(centres[order[0]]))
-    for i in order[1:]:
-        d = F.abs(value - F.lit(centres[i]))
-        best = F.when(d < best_d, F.lit(i)).otherwise(best)
-        best_d = F.least(d, best_d)
-    return best
+def _nearest(values: np.ndarray, centres: Sequence[float]) -> np.ndarray:
+    """Index of the nearest centre for each value; ties go to the centre with the lower value."""
+    order = np.argsort(centres, kind="stable")
+    return order[np.abs(values[:, None] - np.asarray(centres, float)[order]).argmin(axis=1)]
 
 
 def kmeans_1d(values: DataFrame, column: str, start: Sequence[float]) -> list[tuple[float, int, int | None, int | None]]:
     """Lloyd's k-means on one integer column; returns (centre, members, min, max) per centre, in start order.
 
-    Runs on the histogram of distinct values (value, count), so each round is an
-    aggregation over distinct totals rather than over customers. Stops when no
-    assignment changes between two rounds.
+    Values that agree in their first 14 binary digits form a cell, so there are at
+    most some hundred thousand cells, whatever the number of customers. Their
+    counts, sums and ranges are all that the rounds need, except where the border
+    between two centres cuts a cell: its single values are then fetched. Stops when
+    no assignment changes between two rounds.
     """
-    hist = values.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
+    unit = F.expr("cast(pow(2, greatest(floor(log2(abs(v) + 1)) - 13, 0)) as bigint)")
+    hist = values.groupBy(F.col(column).cast("bigint").alias("v")).agg(F.count(F.lit(1)).alias("n")).where("v is not null")
+    hist = hist.withColumn("unit", unit).withColumn("head", F.expr("v div unit")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centres = list(start)
-        previous: list[float] | None = None
-        stats: dict[int, tuple[int, int, int, int]] = {}
+        grouped = hist.groupBy("unit", "head").agg(F.sum("n"), F.sum(F.col("v") * F.col("n")), F.min("v"), F.max("v"))
+        cells = np.array([column.to_numpy() for column in grouped.toArrow().columns], np.int64).reshape(6, -1)
+        centres, previous = list(start), None
         while True:
-            staged = hist.select("v", "c", _nearest(F.col("v"), centres).alias("seg"))
-            if previous is not None:
-                staged = staged.withColumn("moved", _nearest(F.col("v"), previous) != F.col("seg"))
-            aggs = []
-            for i in range(len(centres)):
-                mine = F.col("seg") == i
-                aggs += [
-                    F.sum(F.when(mine, F.col("v") * F.col("c"))).alias(f"s{i}"),
-                    F.sum(F.when(mine, F.col("c"))).alias(f"n{i}"),
-                    F.min(F.when(mine, F.col("v"))).alias(f"lo{i}"),
-                    F.max(F.when(mine, F.col("v"))).alias(f"hi{i}"),
-                ]
-            if previous is not None:
-                aggs.append(F.sum(F.when(F.col("moved"), F.col("c")).otherwise(0)).alias("moved"))
-            # One row per round: per-segment sums, counts and ranges, and how many customers moved.
-            row = staged.agg(*aggs).first()
-            stats = {
-                i: (int(row[f"s{i}"]), int(row[f"n{i}"]), int(row[f"lo{i}"]), int(row[f"hi{i}"]))
-                for i in range(len(centres))
-                if row[f"n{i}"]
-            }
-            if previous is not None and int(row["moved"]) == 0:
+            cut = _nearest(cells[4], centres) != _nearest(cells[5], centres)
+            if cut.any():  # at most one cell for each border
+                wanted = F.lit(False)
+                for cell in cells[:2, cut].T.tolist():
+                    wanted |= (F.col("unit") == cell[0]) & (F.col("head") == cell[1])
+                single = hist.where(wanted).select("unit", "head", "n", F.col("v") * F.col("n"), F.col("v").alias("low"), F.col("v").alias("high")).toArrow()
+                cells = np.c_[cells[:, ~cut], np.array([column.to_numpy() for column in single.columns], np.int64)]
+            segment = _nearest(cells[4], centres)
+            if previous is not None and (segment == _nearest(cells[4], previous)).all():
                 break
             previous = centres
-            centres = [stats[i][0] / stats[i][1] if i in stats else centres[i] for i in range(len(centres))]
-        return [
-            (centres[i], stats[i][1], stats[i][2], stats[i][3]) if i in stats else (centres[i], 0, None, None)
-            for i in range(len(centres))
-        ]
+            centres = [cells[3, segment == i].sum() / cells[2, segment == i].sum() if (segment == i).any() else centre for i, centre in enumerate(centres)]
+        members = [cells[:, segment == i] for i in range(len(centres))]
+        return [(c, int(m[2].sum()), int(m[4].min()), int(m[5].max())) if m.size else (c, 0, None, None) for c, m in zip(centres, members, strict=True)]
     finally:
         hist.unpersist()
 
@@ -307,57 +291,51 @@ def next_month_points_forecast(spark: SparkSession, folder: str, window: int = 1
     )
 
 
-def member_features(feed: DataFrame, members: DataFrame) -> DataFrame:
-    """Per member: activity features from the current feed and the churn label (cancelled or not).
+#: Months after the reference month in which a cancellation counts as churn.
+CHURN_HORIZON = 6
+
 
-    Features use only activity up to the member's cancellation (or all activity
-    for active members), relative to the end of the feed's span.
+def member_features(feed: DataFrame, members: DataFrame, month: int, horizon: int = CHURN_HORIZON) -> DataFrame:
+    """Per member enrolled and not cancelled when `month` begins: features known by then, and the churn label.
+
+    `month` counts from year 0 (see `month_index`). Deliveries and activity from that
+    month on are left out for everyone alike; the label is 1 for a cancellation
+    within the following `horizon` months. The feed is summed per customer and
+    month before it meets the members.
     """
-    span_end = feed.select(F.max(month_index())).scalar()
-    counted = feed.transform(current_counted).select(
-        F.col("loyalty_number"), month_index().alias("m"), "accumulated", "redeemed", "event_ts"
-    )
-    m = members.select(
-        "loyalty_number", "enrolled_at", "cancelled_at", "enrollment_type", F.lower(strip_edges(F.col("card_type"))).alias("card")
-    )
-    # Activity rows meet the members in an inner join, where adaptive execution
-    # can split a customer holding a large share of the rows across tasks; the
-    # per-member aggregates are then joined back to every member.
-    cancel = m.select("loyalty_number", "cancelled_at")
-    valid = F.col("cancelled_at").isNull() | (F.col("event_ts") <= F.col("cancelled_at"))
-    rows = counted.join(cancel, "loyalty_number").where(valid)
-    monthly = rows.groupBy("loyalty_number", "m").agg(F.sum("accumulated").alias("a"), F.sum("redeemed").alias("r"))
+
+    def begin(of: int):
+        return F.lit(f"{of // 12:04d}-{of % 12 + 1:02d}-01 00:00:00").cast("timestamp_ntz")
+
+    known = feed.where(F.col("ingest_ts") < begin(month)).transform(current_counted).where(month_index() < month)
+    monthly = known.groupBy("loyalty_number", month_index().alias("m")).agg(F.sum("accumulated").alias("a"), F.sum("redeemed").alias("r"))
+    recent = F.when(F.col("m") >= month - 6, F.col("a"))
     per_member = monthly.groupBy("loyalty_number").agg(
-        F.sum("a").alias("a"), F.sum("r").alias("r"), F.count(F.lit(1)).alias("n"), F.max("m").alias("last_m")
+        F.sum("a").alias("a"), F.sum("r").alias("r"), F.sum(recent).alias("recent"), F.count(F.lit(1)).alias("n"), F.max("m").alias("last_m")
     )
-    agg = m.join(per_member, "loyalty_number", "left").select(
-        "loyalty_number",
-        "enrolled_at",
-        "cancelled_at",
-        "enrollment_type",
-        "card",
-        F.coalesce(F.col("a"), F.lit(0)).cast("double").alias("accumulated"),
-        F.coalesce(F.col("r"), F.lit(0)).cast("double").alias("redeemed"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("active_months"),
-        "last_m",
-    )
-    ref = F.coalesce(F.year("cancelled_at") * 12 + F.month("cancelled_at") - 1, span_end)
-    return agg.select(
+    present = members.where((F.col("enrolled_at") < begin(month)) & (F.col("cancelled_at").isNull() | (F.col("cancelled_at") >= begin(month))))
+
+    def log_points(name: str):
+        return F.log1p(F.greatest(F.coalesce(F.col(name), F.lit(0)), F.lit(0)).cast("double"))
+
+    return present.join(per_member, "loyalty_number", "left").select(
         "loyalty_number",
-        F.col("cancelled_at").isNotNull().cast("double").alias("label"),
-        F.log1p(F.greatest(F.col("accumulated"), F.lit(0.0))).alias("log_accumulated"),
-        F.log1p(F.greatest(F.col("redeemed"), F.lit(0.0))).alias("log_redeemed"),
-        "active_months",
-        F.coalesce((ref - F.col("last_m")).cast("double"), F.lit(120.0)).alias("months_since_active"),
-        ((ref - (F.year("enrolled_at") * 12 + F.month("enrolled_at") - 1)).cast("double")).alias("tenure_months"),
+        F.coalesce(F.col("cancelled_at") < begin(month + horizon), F.lit(False)).cast("double").alias("label"),
+        log_points("a").alias("log_accumulated"),
+        log_points("r").alias("log_redeemed"),
+        log_points("recent").alias("log_recent"),
+        F.coalesce("n", F.lit(0)).cast("double").alias("active_months"),
+        F.coalesce((F.lit(month - 1) - F.col("last_m")).cast("double"), F.lit(120.0)).alias("months_since_active"),
+        (F.lit(month) - (F.year("enrolled_at") * 12 + F.month("enrolled_at") - 1)).cast("double").alias("tenure_months"),
         (F.col("enrollment_type") == "Promotion").cast("double").alias("promotion"),
-        F.coalesce(F.col("card").isin("gold", "platinum").cast("double"), F.lit(0.0)).alias("premium_card"),
+        F.coalesce(F.lower(strip_edges(F.col("card_type"))).isin("gold", "platinum").cast("double"), F.lit(0.0)).alias("premium_card"),
     )
 
 
 CHURN_FEATURES = (
     "log_accumulated",
     "log_redeemed",
+    "log_recent",
     "active_months",
     "months_since_active",
     "tenure_months",
@@ -379,17 +357,23 @@ def fit_churn_model(features: DataFrame):
 
 
 def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on all members (cancelled = churned) and score every active member's churn probability."""
+    """Scores how likely each active member is to cancel in the months after the feed's last one.
+
+    The model learns from the members and activity known CHURN_HORIZON months
+    before the end, and from who cancelled since then.
+    """
     from pyspark.ml.functions import vector_to_array
 
-    feats = member_features(sources.flight_activity(spark, folder), sources.members(spark, folder))
-    # Kept while the optimizer passes over the features; scoring is one more pass.
-    cached = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    feed, members = sources.flight_activity(spark, folder), sources.members(spark, folder)
+    end = (feed.select(F.max(month_index())).first()[0] or 0) + 1
+    # Kept while the optimizer passes over the features.
+    cached = member_features(feed, members, end - CHURN_HORIZON).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_churn_model(cached)
     finally:
         cached.unpersist()
-    scored = model.transform(feats.where(F.col("label") == 0.0))
+    active = members.where(F.col("cancelled_at").isNull())
+    scored = model.transform(member_features(feed, active, end))
     return scored.select(
         "loyalty_number",
         vector_to_array("probability")[1].alias("churn_probability"),
