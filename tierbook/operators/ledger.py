@@ -24,6 +24,21 @@ FIELDS = "_fields"
 _ACC_TEXT, _RED_TEXT, _ACC_D, _RED_D = "_acc_text", "_red_text", "_acc_d", "_red_d"
 
 
+#: So many file names at most are sent to every task.
+FEW_FILES = 100_000
+
+
+def lines_of_new_files(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """Lines of the files that `known` (file_name) does not list.
+
+    Only the distinct names are compared. The lines stay where they are read, unless
+    there are more new files than every task can be told of.
+    """
+    new = lines.select("file_name").distinct().join(known.select("file_name"), "file_name", "left_anti")
+    few = new.limit(FEW_FILES + 1).count() <= FEW_FILES
+    return lines.join(F.broadcast(new) if few else new, "file_name", "left_semi").select(*lines.columns)
+
+
 def drop_header_lines(lines: DataFrame, marker: str = HEADER_MARKER, line_col: str = "line") -> DataFrame:
     """Drop every line containing `marker` (case-sensitive, anywhere in the line).
 
@@ -44,8 +59,13 @@ def drop_short_ledger_rows(split: DataFrame, min_fields: int = LEDGER_MIN_FIELDS
 
 
 def kept_ledger_lines(lines: DataFrame, marker: str = HEADER_MARKER, line_col: str = "line") -> DataFrame:
-    """Lines the totals job keeps, with their split fields in `_fields`."""
-    return lines.transform(drop_header_lines, marker, line_col).transform(split_ledger, line_col).transform(drop_short_ledger_rows)
+    """Lines the totals job keeps, with their split fields in `_fields`.
+
+    Short lines are dropped by exploding the list of long enough splits, of which
+    there is one or none: a filter would be moved below the split and repeat it.
+    """
+    long_enough = F.filter(F.array(ledger_fields(F.col(line_col))), lambda fields: F.size(fields) >= LEDGER_MIN_FIELDS)
+    return lines.transform(drop_header_lines, marker, line_col).withColumn(FIELDS, F.explode(long_enough))
 
 
 def extract_ledger(

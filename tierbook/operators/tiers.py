@@ -88,8 +88,8 @@ def tier_summary_by_scheme(totals: DataFrame, schemes: DataFrame) -> DataFrame:
     """Tier summary of customer totals under every scheme, in one pass over the totals.
 
     `schemes` has scheme_id, tier_rank, upper_bound and tier_label, in any number
-    of rows. It reaches the totals as one array value, so they are read once
-    whatever the number of schemes, and nothing is read on the driver.
+    of rows. Spark reads it first, as one array value, so the totals are read once
+    whatever the number of schemes.
     A customer falls in the lowest-ranked tier whose upper bound is at least its
     accumulated total; a NULL bound takes everything left. A customer above every
     non-NULL bound of a scheme without a NULL bound gets no tier in that scheme.

@@ -18,7 +18,7 @@ from tierbook import sources
 from tierbook.functions.numbers import is_decimal, is_whole, strip_edges
 from tierbook.functions.text import HEADER_MARKER, LEDGER_MIN_FIELDS, field, ledger_fields
 from tierbook.operators.feed import latest_versions, rejected_rows
-from tierbook.operators.ledger import ACCEPTED, classify_ledger_lines
+from tierbook.operators.ledger import ACCEPTED, classify_ledger_lines, lines_of_new_files
 from tierbook.operators.tiers import format_tier_report, tier_summary
 from tierbook.operators.totals import classify_totals_lines, parse_totals_lines
 from tierbook.plans.archive import TOTALS_LINE_VALIDATION_SQL as _TOTALS_VALIDATION_SQL
@@ -195,7 +195,7 @@ def ingest_activity_lines_job(spark: SparkSession, lines: DataFrame, table_path:
     leaves a folder that is never read. Rejected lines keep their file name and
     line number.
     """
-    fresh = lines.join(_loads(spark, table_path).select("file_name"), "file_name", "left_anti").select(*lines.columns)
+    fresh = lines_of_new_files(lines, _loads(spark, table_path))
     if fresh.isEmpty():
         return
     load = uuid.uuid4().hex
