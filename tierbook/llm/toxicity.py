@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,36 +99,45 @@ def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         bounds = pa.array(np.searchsorted(document[sentence], np.arange(len(text) + 1)).astype(np.int32))
         lists = [pa.ListArray.from_arrays(bounds, pa.array(x.astype(np.int32))) for x in (slot, inner)]
         seen = pa.array(list(looks.T.view(np.int64)), pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch.column("toxic"), seen, *lists], names=["toxic", "looks", "slots", "sentences"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), seen, *lists], names=["doc_id", "toxic", "looks", "slots", "sentences"])
 
 
 def train(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     """Fits the sentence model to labelled documents (doc_id, text; doc_id, toxic 0 or 1).
 
-    Up to FITTED documents reach the driver, as word hashes. Of documents that
-    share one of LOOKS smallest shingle hashes, mostly near copies, one is taken,
-    so words of an often copied document gain no weight.
-    Null labels are ignored; without any label nothing is toxic.
+    FITTED labelled ids are chosen by hash from the labels alone; only their texts
+    are fetched, and reach the driver as word hashes. Of documents that share one
+    of LOOKS smallest shingle hashes, mostly near copies, one is taken, so words of
+    an often copied document gain no weight. Null labels are ignored, a document
+    with both labels is toxic, and of rows that repeat an id one is taken. Without
+    any label nothing is toxic.
     """
-    taught = id_and_text(documents).join(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic is not null"), "doc_id")
-    few = taught.orderBy(F.xxhash64("doc_id")).limit(FITTED).select("text", "toxic")
-    rows = few.mapInArrow(_labelled_words, "toxic int, looks array<long>, slots array<int>, sentences array<int>").toPandas()
-    for i in range(LOOKS):
-        rows = rows[~rows["looks"].str[i].duplicated()]
-    if rows.empty:
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).where("toxic is not null")
+    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(FITTED)
+    taught = id_and_text(documents).join(F.broadcast(chosen), "doc_id")  # at most FITTED rows of two numbers
+    rows = taught.mapInArrow(_labelled_words, "doc_id long, toxic int, looks array<long>, slots array<int>, sentences array<int>")
+    rows = rows.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id").drop_columns("doc_id").combine_chunks()
+    if not len(rows):
         return np.zeros(SLOTS), -6.0
-    sentences = rows["sentences"].map(lambda s: int(s[-1]) + 1 if len(s) else 0).to_numpy()
-    before = np.cumsum(sentences) - sentences
-    slot = np.concatenate(rows["slots"].tolist()).astype(np.int64)
-    sentence = np.concatenate([s + b for s, b in zip(rows["sentences"], before, strict=True)]).astype(np.int64)
-    return fit(slot, sentence, np.repeat(np.arange(len(rows)), sentences), rows["toxic"].to_numpy(float))
+    looks, kept = pc.list_flatten(rows["looks"]).to_numpy().reshape(-1, LOOKS), np.arange(len(rows))
+    for i in range(LOOKS):
+        kept = kept[np.sort(np.unique(looks[kept, i], return_index=True)[1])]
+    rows = rows.take(pa.array(kept))
+    words = pc.list_value_length(rows["slots"]).to_numpy()
+    slot, inner = (pc.list_flatten(rows[name]).to_numpy().astype(np.int64) for name in ("slots", "sentences"))
+    document = np.repeat(np.arange(len(rows)), words)
+    sentences = np.zeros(len(rows), np.int64)
+    np.maximum.at(sentences, document, inner + 1)
+    sentence = inner + (np.cumsum(sentences) - sentences)[document]
+    return fit(slot, sentence, np.repeat(np.arange(len(rows)), sentences), rows["toxic"].to_numpy().astype(float))
 
 
 def score_toxicity(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
     """Returns doc_id, score (0 to 1), and worst_sentence with worst_score: number of the most toxic sentence from 0.
 
     Sentences end at full stops, question and exclamation marks and line ends; only
-    those with words count. Null or wordless texts score 0 and have no worst sentence.
+    those with words count, and the first of equal ones is the worst. One row per input
+    row. Null or wordless texts score 0 and have no worst sentence.
     """
     used = np.flatnonzero(model[0])
     values, bias = model[0][used], model[1]
@@ -158,6 +168,6 @@ def score_toxicity(documents: DataFrame, model: tuple[np.ndarray, float]) -> Dat
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Scores every document; two thirds of the labelled ones teach the model, the others are held out."""
     documents, held_out = read_table(spark, folder, "documents"), "coalesce(crc32(cast(doc_id as string)) % 3 = 1, true)"
-    model = train(documents.where(f"not {held_out}"), read_table(spark, folder, "labels"))
+    model = train(documents, read_table(spark, folder, "labels").where(f"not {held_out}"))
     scored = score_toxicity(documents, model)
     return scored.select("doc_id", F.expr(held_out).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "worst_sentence", "worst_score")
