@@ -9,6 +9,7 @@ the gaps, cut where necessary.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -16,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierbook.llm.byte_pairs import kept_pairs, read_definition
 from tierbook.llm.tables import id_and_text, read_table
@@ -26,7 +26,7 @@ WINDOW = 1024
 #: Length classes in a window, and pieces in a combination at most.
 CLASSES, DEPTH = 64, 4
 #: Tokens packed together by one plan.
-PLANNED = 4_000_000
+PLANNED = 2_000_000
 #: The id that closes every document.
 END = 0
 
@@ -136,26 +136,29 @@ def pack_lengths(lengths: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray,
     return tuple(np.concatenate([full, both], axis=1))
 
 
-def pack_documents(documents: DataFrame, definition: str, window: int = WINDOW) -> DataFrame:
+def pack_documents(documents: DataFrame, definition: str, window: int = WINDOW, checksums: bool = False) -> DataFrame:
     """Encodes all texts, closes each with the id 0 and packs them into sequences of `window` tokens (a power of two).
 
     Returns one row per piece: doc_id, start (tokens of the document before it),
     length, ids (binary, little-endian unsigned 32-bit), doc_tokens, sequence_id and
-    offset within the sequence. A null or empty text is a single closing id. Repeated
+    offset within the sequence. With `checksums`, ids_crc32 replaces the ids, which
+    then never leave their task. A null or empty text is a single closing id. Repeated
     rows are packed as documents of their own; other columns are ignored.
 
     Each task plans and packs some millions of tokens at a time, so nothing is
     shuffled, memory stays bounded, and a repeated task gives the same sequences.
     """
     shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
+    content, kind = ("ids_crc32", "long") if checksums else ("ids", "binary")
 
     def pieces(ids: np.ndarray, lengths: np.ndarray, owners: pa.Array, first: int) -> tuple[pa.RecordBatch, int]:
         document, start, length, sequence, offset = pack_lengths(lengths, window)
         at = (np.cumsum(lengths) - lengths)[document] + start
         data = memoryview(ids).cast("B")
-        packed = pa.array([data[4 * a : 4 * b] for a, b in zip(at.tolist(), (at + length).tolist(), strict=True)], pa.binary())
+        parts = (data[4 * a : 4 * b] for a, b in zip(at.tolist(), (at + length).tolist(), strict=True))
+        packed = pa.array([zlib.crc32(part) for part in parts], pa.int64()) if checksums else pa.array(list(parts), pa.binary())
         columns = [owners.take(pa.array(document)), pa.array(start), pa.array(length), packed, pa.array(lengths[document]), pa.array(first + sequence), pa.array(offset)]
-        names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+        names = ["doc_id", "start", "length", content, "doc_tokens", "sequence_id", "offset"]
         return pa.RecordBatch.from_arrays(columns, names=names), first + int(sequence.max()) + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +177,7 @@ def pack_documents(documents: DataFrame, definition: str, window: int = WINDOW)
         if waiting:
             yield pieces(*_joined(waiting), sequence)[0]
 
-    return id_and_text(documents).mapInArrow(pack, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    return id_and_text(documents).mapInArrow(pack, f"doc_id long, start long, length long, {content} {kind}, doc_tokens long, sequence_id long, offset long")
 
 
 def _joined(waiting: list[tuple[np.ndarray, np.ndarray, pa.Array]]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -184,5 +187,4 @@ def _joined(waiting: list[tuple[np.ndarray, np.ndarray, pa.Array]]) -> tuple[np.
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every part of each document lies in the packed sequences, with a checksum of its ids."""
-    packed = pack_documents(read_table(spark, folder, "documents"), read_definition())
-    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pack_documents(read_table(spark, folder, "documents"), read_definition(), checksums=True)
