@@ -103,7 +103,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_score: flo
     start_word, end_word: the best local alignment of the item in the document,
     its score divided by the item's words, for scores of at least `least_score`.
     At least four words, or all of a shorter item, must match after deducting edits.
-    Of places with equal scores the last one is given.
+    Of several places with the highest score one is given, the same in every run.
 
     An alignment that scores s leaves at least s - 1 of the item's word pairs
     unchanged. So it is enough to look up an item's rarest pairs, as many as leave

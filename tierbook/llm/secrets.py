@@ -44,6 +44,17 @@ def strong_spans(text: str) -> list[Span]:
     ]
 
 
+def joined_spans(spans: list[Span]) -> list[Span]:
+    """Sorted spans with overlapping ones joined; a joined span has the kind of its first part."""
+    joined: list[Span] = []
+    for start, end, kind in spans:
+        if joined and start < joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(end, joined[-1][1]), joined[-1][2])
+        else:
+            joined.append((start, end, kind))
+    return joined
+
+
 def linked_spans(text: str, strong: list[Span]) -> list[Span]:
     """Weak spans with a complementary part in their scope, found by an interval join along the text.
 
@@ -51,12 +62,13 @@ def linked_spans(text: str, strong: list[Span]) -> list[Span]:
     are no credential.
     """
     spans = sorted(strong)
-    ends = [end for _, end, _ in spans]
+    solid = joined_spans(spans)
+    ends = [end for _, end, _ in solid]
     weak = []
     for kind, pattern in _WEAK:
         for match in pattern.finditer(text):
             near = int(np.searchsorted(ends, match.start(), "right")) if ends else 0
-            if near == len(spans) or spans[near][0] >= match.end():
+            if near == len(solid) or solid[near][0] >= match.end():
                 weak.append((match.start(), match.end(), kind))
     if not weak:
         return []
@@ -79,14 +91,8 @@ def secret_spans(text: str) -> list[Span]:
 
 
 def covered_spans(text: str) -> list[Span]:
-    """The reported spans with overlapping ones joined; a joined span has the kind of its first part."""
-    joined: list[Span] = []
-    for start, end, kind in secret_spans(text):
-        if joined and start < joined[-1][1]:
-            joined[-1] = (joined[-1][0], max(end, joined[-1][1]), joined[-1][2])
-        else:
-            joined.append((start, end, kind))
-    return joined
+    """The reported spans with overlapping ones joined."""
+    return joined_spans(secret_spans(text))
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def count_terms(documents: DataFrame) -> DataFrame:
     """Partial counts of words per language and source: lang, source, term, n, documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 16_000_000):
+        for batch in text_slices(batches, 6_000_000):
             yield _count_slice(batch)
 
     return documents.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term string, n long, documents long")
