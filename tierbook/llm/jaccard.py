@@ -22,6 +22,8 @@ BITMAP = 2048
 GROWTH = 14
 #: Of how many of its smallest signatures a set tells the others, so that a pair is reported once.
 TOLD = 16
+#: Members of a signature group that are compared in one task; larger groups are cut into blocks.
+BLOCK = 16_384
 
 
 class Sets:
@@ -128,24 +130,39 @@ def _sizes_fit(one: str, other: str, similarity: int) -> Column:
     return F.least(one, other) * 100 >= F.greatest(one, other) * similarity
 
 
-def _described(documents: DataFrame, size: int, wanted: Sieve) -> DataFrame:
-    """Per document its set's identity and size, and where `wanted` asks for it the set itself and its parity map."""
+def _identities(documents: DataFrame, size: int) -> DataFrame:
+    """Per document its set's identity and size."""
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = Sets(batch.column("text"), size)
-            missing = ~wanted(sets.identity) | (sets.sizes == 0)
-            keep = ~missing[sets.rows]
-            bounds = np.r_[0, np.cumsum(np.where(missing, 0, sets.sizes))].astype(np.int32)
-            members = pa.ListArray.from_arrays(pa.array(bounds), pa.array(sets.codes[keep].view(np.int64)), mask=pa.array(missing))
-            place = sets.rows * BITMAP + (sets.codes % np.uint64(BITMAP)).astype(np.int64)
-            marks = np.bincount(place, minlength=len(batch) * BITMAP).reshape(-1, BITMAP) % 2 == 1
-            bits = pa.array([None if none else row.tobytes() for none, row in zip(missing, np.packbits(marks, axis=1), strict=True)], pa.binary())
-            names = ["doc_id", "n_shingles", "identity", "members", "bits"]
-            sizes = pa.array(sets.sizes.astype(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, pa.array(sets.identity), members, bits], names=names)
+            columns = [batch.column("doc_id"), pa.array(sets.sizes.astype(np.int64)), pa.array(sets.identity)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "identity"])
+
+    return documents.mapInArrow(identify, "doc_id long, n_shingles long, identity long")
+
+
+def _wanted_sets(documents: DataFrame, size: int, wanted: Sieve) -> DataFrame:
+    """The sets whose identities `wanted` asks for, once each, with their parity maps."""
 
-    return documents.mapInArrow(describe, "doc_id long, n_shingles long, identity long, members array<long>, bits binary")
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = Sets(batch.column("text"), size)
+            _, first = np.unique(sets.identity, return_index=True)
+            chosen = np.zeros(len(batch), bool)
+            chosen[first] = True
+            chosen &= wanted(sets.identity) & (sets.sizes > 0)
+            keep = chosen[sets.rows]
+            bounds = np.r_[0, np.cumsum(sets.sizes[chosen])].astype(np.int32)
+            members = pa.ListArray.from_arrays(pa.array(bounds), pa.array(sets.codes[keep].view(np.int64)))
+            row = np.cumsum(chosen) - 1
+            place = row[sets.rows[keep]] * BITMAP + (sets.codes[keep] % np.uint64(BITMAP)).astype(np.int64)
+            marks = np.bincount(place, minlength=int(chosen.sum()) * BITMAP).reshape(-1, BITMAP) % 2 == 1
+            bits = pa.array([map_.tobytes() for map_ in np.packbits(marks, axis=1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(sets.identity[chosen]), members, bits], names=["identity", "members", "bits"])
+
+    found = documents.select("text").mapInArrow(describe, "identity long, members array<long>, bits binary")
+    return found.groupBy("identity").agg(F.first("members").alias("members"), F.first("bits").alias("bits"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -158,13 +175,15 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return both.where(common * 100 >= (total - common) * similarity).select("a", "b")
 
 
-def _across_labels(members: DataFrame, similarity: int) -> DataFrame:
+def _across_labels(members: DataFrame, similarity: int, block: int = BLOCK) -> DataFrame:
     """Pairs of a group's members in different components whose parity maps allow the similarity.
 
     Shingles that two sets have in common flip the same bits in both maps, so the
     maps differ in at most as many bits as the sets in shingles: no similar pair is
     lost. Only shingles that differ can hide each other, which few of them do.
-    Groups are compared block by block inside their task; only pairs that pass leave it.
+    `members` has the number of members of each group as `n`. A group of more than
+    `block` is cut into parts, and every two parts meet in a task of their own; only
+    pairs that pass leave it.
     A pair that meets under several signatures is left to the smallest one, as far
     as the `told` signatures of both members show it: the smallest signature that
     they share always reports them.
@@ -176,28 +195,33 @@ def _across_labels(members: DataFrame, similarity: int) -> DataFrame:
             if batch is None and rest is None:
                 return
             rows = rest if batch is None else pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
-            key = rows["key"].to_numpy()
-            whole = len(key) if batch is None else int(np.searchsorted(key, key[-1])) if len(key) else 0
+            cell = rows["cell"].to_numpy()
+            whole = len(cell) if batch is None else int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
             rest = rows.slice(whole)
             if whole:
-                yield pairs(key[:whole], rows.slice(0, whole).combine_chunks())
+                yield pairs(cell[:whole], rows.slice(0, whole).combine_chunks())
 
-    def pairs(key: np.ndarray, rows: pa.Table) -> pa.RecordBatch:
+    def pairs(cell: np.ndarray, rows: pa.Table) -> pa.RecordBatch:
+        key, second = rows["key"].to_numpy(), rows["second"].to_numpy(zero_copy_only=False)
         node, label, size = (rows[name].to_numpy().astype(np.int64) for name in ("node", "label", "size"))
         bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(key), -1)
         told = np.full((len(key), TOLD), np.iinfo(np.int64).max)
         counts = pc.list_value_length(rows["told"]).to_numpy()
         told[np.arange(TOLD) < counts[:, None]] = pc.list_flatten(rows["told"]).to_numpy()
-        cuts = np.r_[np.flatnonzero(np.r_[True, key[1:] != key[:-1]]), len(key)]
+        cuts = np.r_[np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]), len(cell)]
         found = [np.zeros((2, 0), np.int64)]
         for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
-            step = max(1, 50_000 // (end - begin))
-            for at in range(begin, end, step):
-                one, other = slice(at, min(at + step, end)), slice(begin, end)
+            # two parts of a group: the first against the second; a whole part: all against all
+            middle = begin + int(np.count_nonzero(~second[begin:end]))
+            last, start = (middle, middle) if middle < end else (end, begin)
+            step = max(1, 50_000 // (end - start))
+            for at in range(begin, last, step):
+                one, other = slice(at, min(at + step, last)), slice(start, end)
                 differ = np.bitwise_count(bits[one, None] ^ bits[None, other]).sum(axis=2, dtype=np.int64)
                 near = differ * (100 + similarity) <= (size[one, None] + size[None, other]) * (100 - similarity)
-                a, b = np.nonzero(near & (label[one, None] < label[None, other]))
-                a, b = at + a, begin + b
+                apart = np.less if start == begin else np.not_equal  # once per pair
+                a, b = np.nonzero(near & apart(label[one, None], label[None, other]))
+                a, b = at + a, start + b
                 for i in range(TOLD):
                     earlier = told[a, i] < key[a]
                     found.append(np.stack([node[a[~earlier]], node[b[~earlier]]]))
@@ -205,10 +229,15 @@ def _across_labels(members: DataFrame, similarity: int) -> DataFrame:
                     alone = (told[a, i, None] != told[b]).all(axis=1)
                     a, b = a[alone], b[alone]
                 found.append(np.stack([node[a], node[b]]))
-        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        a, b = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    grouped = members.select("key", "node", "label", "size", "bits", "told").repartition("key").sortWithinPartitions("key")
+    parts = F.ceil(F.col("n") / block)
+    own = F.pmod(F.xxhash64("node"), parts)
+    placed = members.withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))})
+    cell = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell")
+    placed = placed.select(cell, (F.col("own") > F.col("other")).alias("second"), "key", "node", "label", "size", "bits", "told")
+    grouped = placed.repartition("cell").sortWithinPartitions("cell", "second")
     return grouped.mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -228,15 +257,14 @@ def jaccard_components(documents: DataFrame, size: int = 4, similarity: int = 85
     """
     documents = id_and_text(documents)
     candidates = stored(_candidates(documents, size, similarity), "signatures")
-    described = stored(_described(documents, size, Sieve(candidates.select("owner").union(candidates.select("head")))), "sets")
-    sets = stored(described.where("members is not null").groupBy("identity").agg(F.first("members").alias("members"), F.first("bits").alias("bits")), "sets")
+    sets = stored(_wanted_sets(documents, size, Sieve(candidates.select("owner").union(candidates.select("head")))), "sets")
     stars = candidates.where(_sizes_fit("owner_size", "head_size", similarity)).select(F.col("owner").alias("a"), F.col("head").alias("b")).distinct()
     links = stored(_similar(stars, sets, similarity), "links")
     labels = stored(connected_components(links), "labels")
 
     owners, heads = (candidates.select("key", F.col(name).alias("node"), F.col(f"{name}_size").alias("size")) for name in ("owner", "head"))
     members = owners.union(heads).distinct().join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    split = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
+    split = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")).where("low != high").select("key", "n")
     open_members = stored(members.join(split, "key"), "members")
     told = open_members.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("key")), 1, TOLD).alias("told"))
     open_members = open_members.join(told, "node").join(sets.select(F.col("identity").alias("node"), "bits"), "node")
@@ -244,7 +272,7 @@ def jaccard_components(documents: DataFrame, size: int = 4, similarity: int = 85
     if not more.isEmpty():
         labels = stored(connected_components(links.union(more)), "labels")
 
-    nodes = described.select("doc_id", "n_shingles", "identity").join(labels.withColumnRenamed("node", "identity"), "identity", "left")
+    nodes = stored(_identities(documents, size), "identities").join(labels.withColumnRenamed("node", "identity"), "identity", "left")
     nodes = nodes.withColumn("label", F.coalesce("label", "identity"))
     lowest = nodes.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("lowest"))
     return nodes.join(lowest, "label", "left").select(

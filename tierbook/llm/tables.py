@@ -13,14 +13,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+#: Spark's setting that removes an execution's shuffle files as soon as it has ended.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Writes a result once under the shared work folder and reads it back.
 
     Later steps then start from files that outlive any executor, and Spark knows
     the table's real size when it decides whether a join side may be broadcast.
+    The shuffle files behind the table are not needed again and removed at once.
     """
-    folder = fresh_folder(frame.sparkSession, purpose)
-    frame.write.parquet(folder)
+    folder, conf = fresh_folder(frame.sparkSession, purpose), frame.sparkSession.conf
+    before = conf.get(_CLEANUP, "false")
+    conf.set(_CLEANUP, "true")
+    try:
+        frame.write.parquet(folder)
+    finally:
+        conf.set(_CLEANUP, before)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
