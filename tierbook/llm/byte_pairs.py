@@ -15,14 +15,13 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierbook.llm.tables import id_and_text, read_table
 from tierbook.llm.words import text_slices
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Encoded pieces that a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 _PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: The same cuts for texts up to U+024F, with the character classes written out: twice as fast.
 _LETTERS, _DIGITS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
