@@ -26,22 +26,13 @@ def _feed_totals(spark: SparkSession, folder: str) -> DataFrame:
 def activity_after_cancellation(spark: SparkSession, folder: str) -> DataFrame:
     """Current activity records posted after their member's cancellation.
 
-    The member's cancellation first meets the distinct (member, day) pairs of
-    the activity, which picks the days on or after the cancellation day; the
-    records are then fetched by joining on (member, day), so even a member
-    holding a large share of the feed is spread over its days rather than
-    sitting under one join key.
+    The feed is read once. Each cancelled member is one row of the other side, so
+    adaptive execution either broadcasts that side, if it measures small, or splits
+    the records of a member who holds a large share of the feed across tasks.
     """
-    current = (
-        sources.flight_activity(spark, folder)
-        .transform(latest_versions)
-        .where(F.col("loyalty_number").isNotNull())
-        .withColumn("day", F.to_date("event_ts"))
-    )
+    current = sources.flight_activity(spark, folder).transform(latest_versions).where(F.col("loyalty_number").isNotNull())
     cancelled = sources.members(spark, folder).where(F.col("cancelled_at").isNotNull()).select("loyalty_number", "cancelled_at")
-    days = current.select("loyalty_number", "day").distinct()
-    wanted = days.join(cancelled, "loyalty_number").where(F.col("day") >= F.to_date("cancelled_at"))
-    joined = current.join(wanted, ["loyalty_number", "day"]).where(F.col("event_ts") > F.col("cancelled_at"))
+    joined = current.join(cancelled, "loyalty_number").where(F.col("event_ts") > F.col("cancelled_at"))
     return joined.select("activity_id", "loyalty_number", "event_ts", "cancelled_at", "points_accumulated", "points_redeemed")
 
 
