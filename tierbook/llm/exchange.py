@@ -50,7 +50,7 @@ def regroup(packed: DataFrame) -> DataFrame:
     return packed.repartitionById(partitions(packed.sparkSession), F.col("shard"))
 
 
-def star_links(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def star_links(packed: Iterator[pa.RecordBatch], neighbours: bool = False) -> Iterator[pa.RecordBatch]:
     """Links the holders of each key to one of them; see `linked_by_key`."""
     parts = [[unpack(batch.column(i), t) for i, t in ((1, np.uint64), (2, np.int64), (3, np.int32), (4, np.uint8))] for batch in packed]
     if not parts:
@@ -60,7 +60,7 @@ def star_links(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     inner = np.flatnonzero(done == 1)
     yield _links(key[inner], owner[inner], place[inner], owner[inner + 1], place[inner + 1])
     outer = np.flatnonzero(done == 0)
-    _, member, head = _stars(key[outer], owner[outer], place[outer])
+    _, member, head = _stars(key[outer], owner[outer], place[outer], neighbours)
     member, head = outer[member], outer[head]
     for at in range(0, len(member), 500_000):
         m, h = member[at : at + 500_000], head[at : at + 500_000]
@@ -73,32 +73,40 @@ def _links(key: np.ndarray, owner: np.ndarray, place: np.ndarray, head: np.ndarr
     )
 
 
-def _stars(key: np.ndarray, owner: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Indexes of one head per key, and of each further owner's first entry with the key's head."""
+def _stars(key: np.ndarray, owner: np.ndarray, place: np.ndarray, neighbours: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Indexes of one head per key, and of each further owner's first entry with the key's head.
+
+    With `neighbours`, each owner is also linked to the one before it, if that is not the head.
+    """
     order = np.lexsort((place, owner, key))
     k, o = key[order], owner[order]
     new = np.r_[True, k[1:] != k[:-1]] if len(k) else np.zeros(0, bool)
     heads = np.flatnonzero(new)
     head = np.repeat(heads, np.diff(np.r_[heads, len(k)]))
     member = np.flatnonzero(~new & (o != o[head]) & np.r_[True, (o[1:] != o[:-1])]) if len(k) else heads
-    return order[heads], order[member], order[head[member]]
+    partner = head[member]
+    if neighbours and len(member):
+        beside = np.flatnonzero(k[member[1:]] == k[member[:-1]])
+        member, partner = np.r_[member, member[beside + 1]], np.r_[partner, member[beside]]
+    return order[heads], order[member], order[partner]
 
 
-def linked_by_key(documents: DataFrame, keys: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]], cut: Callable) -> DataFrame:
+def linked_by_key(documents: DataFrame, keys: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]], cut: Callable, neighbours: bool = False) -> DataFrame:
     """Links owners that share a key, in stars instead of all pairs.
 
     `keys` maps a slice of documents to arrays (key, owner, place). Owners in one
     slice are linked to a local head first and only the head travels on, so a key
     that a third of all documents share reaches the shuffle once per slice.
     Returns key, owner, place, head, head_place; following the links joins all
-    owners of a key.
+    owners of a key. With `neighbours`, owners next to each other are linked as
+    well, so that every two of up to three owners are.
     """
     shards = partitions(documents.sparkSession)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in cut(batches):
             key, owner, place = keys(batch)
-            heads, member, head = _stars(key, owner, place)
+            heads, member, head = _stars(key, owner, place, neighbours)
             inner = np.empty(2 * len(member), np.int64)
             inner[0::2], inner[1::2] = member, head
             take = np.r_[heads, inner]
@@ -108,7 +116,7 @@ def linked_by_key(documents: DataFrame, keys: Callable[[pa.RecordBatch], tuple[n
             yield pack((spread % np.uint64(shards)).astype(np.int32), {"key": key[take], "owner": owner[take], "place": place[take], "done": done})
 
     packed = documents.mapInArrow(scatter, packed_type(["key", "owner", "place", "done"]))
-    return regroup(packed).mapInArrow(star_links, "key long, owner long, place int, head long, head_place int")
+    return regroup(packed).mapInArrow(lambda batches: star_links(batches, neighbours), "key long, owner long, place int, head long, head_place int")
 
 
 class Sieve:
