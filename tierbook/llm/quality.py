@@ -13,10 +13,11 @@ WHITE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Groups with fewer documents take the limits of their language, and small languages those of all documents.
 LEAST_GROUP = 200
-#: Upper limits lie this many interquartile ranges above the upper quartile.
-FENCE = 3.0
-#: Measure, and the least distance of its limit from the upper quartile.
-MEASURES = {"word_length": 2.0, "symbol_share": 0.2, "repeated_lines": 0.5, "repeated_words": 0.35}
+#: Measure, and the share of a group's documents whose values are usual there.
+MEASURES = {"word_length": 0.75, "symbol_share": 0.75, "repeated_lines": 0.99, "repeated_words": 0.99}
+#: Limits lie this many times the usual spread above the usual values, or,
+#: if further, this part of the way to the values that only the share beyond TOP of all documents exceeds.
+REACH, TOP, TOP_PART = 10.0, 0.995, 0.1
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -102,6 +103,9 @@ def _shares(of: Callable[[str], Column] = F.col) -> dict[str, Column]:
 def limits(measured: DataFrame) -> DataFrame:
     """Upper limit of every measure for each language and source, from mergeable quantile sketches.
 
+    A limit follows from quantiles alone: how high the usual values of the group
+    reach and how widely they spread. Where they hardly spread, as with symbols
+    that usual texts lack, the extreme values of all documents show the scale.
     Documents that fail the fixed rules do not count. Sketches of fixed size are
     built in every task and merged, first to groups, then to languages and to all.
     """
@@ -111,18 +115,26 @@ def limits(measured: DataFrame) -> DataFrame:
     merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in MEASURES)]
     languages, whole = groups.groupBy("lang").agg(*merged), groups.agg(*merged).where("n is not null")
 
-    def fences(frame: DataFrame, prefix: str) -> DataFrame:
-        def limit(name: str) -> Column:
-            upper, lower = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.75, 0.25))
-            return upper + F.greatest((upper - lower) * FENCE, F.lit(MEASURES[name]))
+    def quantile(name: str, share: float) -> Column:
+        return F.kll_sketch_get_quantile_double(name, F.lit(share))
 
+    def usual(frame: DataFrame, prefix: str) -> DataFrame:
         keys = [name for name in ("lang", "source") if name in frame.columns]
-        return frame.select(*(F.col(key).alias(f"{prefix}_{key}") for key in keys), F.struct("n", *(limit(name).alias(name) for name in MEASURES)).alias(prefix))
+        reached = [quantile(name, share).alias(name) for name, share in MEASURES.items()]
+        spread = [(quantile(name, share) - quantile(name, 1 - share)).alias(f"{name}_spread") for name, share in MEASURES.items()]
+        return frame.select(*(F.col(key).alias(f"{prefix}_{key}") for key in keys), F.struct("n", *reached, *spread).alias(prefix), *([] if keys else [tops]))
 
-    own, language, overall = fences(groups, "own"), fences(languages, "language"), fences(whole, "overall")
+    tops = F.struct(*(quantile(name, TOP).alias(name) for name in MEASURES)).alias("tops")
+    own, language, overall = usual(groups, "own"), usual(languages, "language"), usual(whole, "overall")
     joined = own.join(language, F.col("own_lang").eqNullSafe(F.col("language_lang"))).join(F.broadcast(overall))  # one row
     chosen = F.when(F.col("own.n") >= LEAST_GROUP, F.col("own")).when(F.col("language.n") >= LEAST_GROUP, F.col("language")).otherwise(F.col("overall"))
-    return stored(joined.select("own_lang", "own_source", chosen.alias("limits")), "limits")
+    joined = joined.withColumn("usual", chosen)
+
+    def limit(name: str) -> Column:
+        reached = F.col(f"usual.{name}")
+        return reached + F.greatest(F.col(f"usual.{name}_spread") * REACH, (F.col(f"tops.{name}") - reached) * TOP_PART)
+
+    return stored(joined.select("own_lang", "own_source", F.struct(*(limit(name).alias(name) for name in MEASURES)).alias("limits")), "limits")
 
 
 def _passes(of: Callable[[str], Column]) -> Column:
