@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -277,3 +278,29 @@ def test_month_stays_open_for_its_allowance(spark, tmp_path):
         run_windowed_points(spark, f"{landing}/s*", out, str(tmp_path / "cp"), partitions=1)
     found = {r.activity_month: (r.accumulated, r.records) for r in read_windowed_points(spark, out).collect()}
     assert found[1] == (15, 2)
+
+
+@pytest.mark.parametrize("table", [feed_streams.TOTALS])
+def test_state_holds_many_records_in_few_buckets(spark, tmp_path, monkeypatch, table):
+    """A step per record would make the time follow the records, whatever they carry."""
+    monkeypatch.setattr(feed_streams, "BUCKETS", 3)
+    rng, first = random.Random(5), dict(zip(FEED_SCHEMA.fieldNames(), _feed_rows()[0]))
+    # Deliveries made up for the test: corrections, other customers and months, missing ids and points, in any order.
+    rows = [
+        tuple({
+            **first, "activity_id": rng.choice([None, *range(150)]), "loyalty_number": rng.choice("abcde"), "activity_month": rng.randint(1, 3),
+            "points_accumulated": rng.choice([None, 1.5, 20.0]), "points_redeemed": float(rng.randint(0, 9)), "ingest_ts": _ts(0, hour),
+        }.values())
+        for hour in range(400)
+    ]
+    rng.shuffle(rows)
+    landing, store, checkpoint = (str(tmp_path / name) for name in ("landing", "store", "cp"))
+    for i, chunk in enumerate((rows[:150], rows[100:300], rows[300:])):
+        _land_feed(spark, chunk, landing, f"s{i}")
+        feed_streams.run_feed_state(spark, f"{landing}/s*", store, checkpoint, (table,), partitions=2)
+    counted = _feed(spark, rows).transform(current_counted)
+    expected = {
+        feed_streams.TOTALS: lambda: counted.transform(feed_customer_totals),
+    }[table]()
+    assert rows_of(feed_streams.read_state(spark, store, table)) == rows_of(expected)
+    assert spark.read.format("statestore").load(checkpoint).count() <= 4
