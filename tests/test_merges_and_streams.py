@@ -280,7 +280,7 @@ def test_month_stays_open_for_its_allowance(spark, tmp_path):
     assert found[1] == (15, 2)
 
 
-@pytest.mark.parametrize("table", [feed_streams.TOTALS])
+@pytest.mark.parametrize("table", [feed_streams.TOTALS, feed_streams.MONTHLY])
 def test_state_holds_many_records_in_few_buckets(spark, tmp_path, monkeypatch, table):
     """A step per record would make the time follow the records, whatever they carry."""
     monkeypatch.setattr(feed_streams, "BUCKETS", 3)
@@ -301,6 +301,7 @@ def test_state_holds_many_records_in_few_buckets(spark, tmp_path, monkeypatch, t
     counted = _feed(spark, rows).transform(current_counted)
     expected = {
         feed_streams.TOTALS: lambda: counted.transform(feed_customer_totals),
+        feed_streams.MONTHLY: lambda: counted.transform(feed_customer_totals, ("activity_year", "activity_month")),
     }[table]()
     assert rows_of(feed_streams.read_state(spark, store, table)) == rows_of(expected)
     assert spark.read.format("statestore").load(checkpoint).count() <= 4
