@@ -280,20 +280,25 @@ def test_month_stays_open_for_its_allowance(spark, tmp_path):
     assert found[1] == (15, 2)
 
 
-@pytest.mark.parametrize("table", [feed_streams.TOTALS, feed_streams.MONTHLY])
-def test_state_holds_many_records_in_few_buckets(spark, tmp_path, monkeypatch, table):
-    """A step per record would make the time follow the records, whatever they carry."""
-    monkeypatch.setattr(feed_streams, "BUCKETS", 3)
+def _many_deliveries(ids):
     rng, first = random.Random(5), dict(zip(FEED_SCHEMA.fieldNames(), _feed_rows()[0]))
     # Deliveries made up for the test: corrections, other customers and months, missing ids and points, in any order.
     rows = [
         tuple({
-            **first, "activity_id": rng.choice([None, *range(150)]), "loyalty_number": rng.choice("abcde"), "activity_month": rng.randint(1, 3),
+            **first, "activity_id": rng.choice(ids), "loyalty_number": rng.choice("abcde"), "activity_month": rng.randint(1, 3),
             "points_accumulated": rng.choice([None, 1.5, 20.0]), "points_redeemed": float(rng.randint(0, 9)), "ingest_ts": _ts(0, hour),
         }.values())
         for hour in range(400)
     ]
     rng.shuffle(rows)
+    return rows
+
+
+@pytest.mark.parametrize("table", [feed_streams.TOTALS, feed_streams.MONTHLY])
+def test_state_holds_many_records_in_few_buckets(spark, tmp_path, monkeypatch, table):
+    """A step per record would make the time follow the records, whatever they carry."""
+    monkeypatch.setattr(feed_streams, "BUCKETS", 3)
+    rows = _many_deliveries([None, *range(150)])
     landing, store, checkpoint = (str(tmp_path / name) for name in ("landing", "store", "cp"))
     for i, chunk in enumerate((rows[:150], rows[100:300], rows[300:])):
         _land_feed(spark, chunk, landing, f"s{i}")
@@ -305,3 +310,16 @@ def test_state_holds_many_records_in_few_buckets(spark, tmp_path, monkeypatch, t
     }[table]()
     assert rows_of(feed_streams.read_state(spark, store, table)) == rows_of(expected)
     assert spark.read.format("statestore").load(checkpoint).count() <= 4
+
+
+def test_alerts_from_buckets_equal_those_from_the_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed_streams, "BUCKETS", 3)
+    rows, landing, alerts = _many_deliveries(range(150)), str(tmp_path / "landing"), []
+    for i, chunk in enumerate((rows[:150], rows[100:])):
+        _land_feed(spark, chunk, landing, f"s{i}")
+    for name, extra in (("state", ()), ("snapshot", (feed_streams.SNAPSHOT,))):
+        store, checkpoint = str(tmp_path / name), str(tmp_path / f"cp-{name}")
+        feed_streams.run_feed_state(spark, f"{landing}/s*", store, checkpoint, (feed_streams.ALERTS, *extra), 1, 2)
+        alerts.append(rows_of(feed_streams.read_state(spark, store, feed_streams.ALERTS)))
+    assert alerts[0] and alerts[0] == alerts[1]
+    assert spark.read.format("statestore").load(str(tmp_path / "cp-state")).count() <= 3
