@@ -294,7 +294,7 @@ def _many_deliveries(ids):
     return rows
 
 
-@pytest.mark.parametrize("table", [feed_streams.TOTALS, feed_streams.MONTHLY])
+@pytest.mark.parametrize("table", [feed_streams.TOTALS, feed_streams.MONTHLY, feed_streams.TIERS])
 def test_state_holds_many_records_in_few_buckets(spark, tmp_path, monkeypatch, table):
     """A step per record would make the time follow the records, whatever they carry."""
     monkeypatch.setattr(feed_streams, "BUCKETS", 3)
@@ -307,6 +307,7 @@ def test_state_holds_many_records_in_few_buckets(spark, tmp_path, monkeypatch, t
     expected = {
         feed_streams.TOTALS: lambda: counted.transform(feed_customer_totals),
         feed_streams.MONTHLY: lambda: counted.transform(feed_customer_totals, ("activity_year", "activity_month")),
+        feed_streams.TIERS: lambda: build_segmentation_from_feed(_feed(spark, rows)),
     }[table]()
     assert rows_of(feed_streams.read_state(spark, store, table)) == rows_of(expected)
     assert spark.read.format("statestore").load(checkpoint).count() <= 4
