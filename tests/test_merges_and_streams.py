@@ -164,6 +164,16 @@ def test_merging_new_files_does_not_shuffle_lines(spark, tmp_path):
         assert not [row for row in plan.splitlines() if "Join" in row and "line#" in row]
 
 
+def test_export_stream_does_not_shuffle_lines_for_their_names(spark, tmp_path, monkeypatch):
+    updater, written = export_streams.ExportTotalsUpdater(str(tmp_path / "store")), []
+    # An export line made up for the test.
+    lines = spark.createDataFrame([("f1", "a,x,x,x,x,x,x,1.5,0")], "file_name string, line string")
+    updater(lines, 0)
+    monkeypatch.setattr(VersionedStore, "commit", lambda store, version, tables: written.append(tables["quarantine"]._jdf.queryExecution().toString()))
+    updater(lines, 1)
+    assert "BroadcastHashJoin" in written[0] and "SortMergeJoin" not in written[0]
+
+
 def test_export_stream_quarantines_and_counts_files_once(spark, tmp_path):
     landing, store, checkpoint = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "cp")
     os.makedirs(landing)

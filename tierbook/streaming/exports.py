@@ -60,7 +60,8 @@ class ExportTotalsUpdater:
         if store.has_batch(latest, batch, batch_id):
             return
         merged_files = store.read("files", FILES_SCHEMA, latest)
-        fresh = batch.join(merged_files.select("file_name"), "file_name", "left_anti")
+        # one short name per file goes to the lines, which are not shuffled for it
+        fresh = batch.join(F.broadcast(merged_files.select("file_name")), "file_name", "left_anti")
         classified = fresh.transform(classify_ledger_lines).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             sums = (
