@@ -22,6 +22,8 @@ from tierbook.llm.words import text_slices
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Encoded pieces that a task remembers before it starts afresh.
 REMEMBERED = 500_000
+#: The same where ids and texts of a slice need memory beside them.
+REMEMBERED_WITH_TEXTS = 100_000
 _PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: The same cuts for texts up to U+024F, with the character classes written out: twice as fast.
 _LETTERS, _DIGITS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
@@ -41,7 +43,8 @@ def _byte_letters() -> dict[int, str]:
 class BytePairs:
     """Encodes and decodes texts. A worker keeps its copy, and so the pieces it remembers, from task to task."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, remembered: int = REMEMBERED) -> None:
+        self.remembered = remembered
         described = json.loads(definition)
         vocabulary, letters = described["model"]["vocab"], _byte_letters()
         back = {ord(letter): byte for byte, letter in letters.items()}
@@ -111,7 +114,7 @@ class BytePairs:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids begin and end."""
-        if len(self.number) > REMEMBERED:
+        if len(self.number) > self.remembered:
             self.forget()
         numbers, counts, get = [], [0], self.number.get
         for text in texts:
@@ -131,7 +134,7 @@ class BytePairs:
 def kept_pairs(kept: dict) -> BytePairs:
     """The coder built from a broadcast definition, kept beside it while the worker lives."""
     if "pairs" not in kept:
-        kept["pairs"] = BytePairs(kept["definition"])
+        kept["pairs"] = BytePairs(kept["definition"], kept.get("remembered", REMEMBERED))
     return kept["pairs"]
 
 
@@ -176,7 +179,7 @@ def encoding_digests(documents: DataFrame, definition: str) -> DataFrame:
     decoded_sha256 with one row per input row, repeated rows included. Null and
     empty texts have no tokens. The ids never leave the task that made them.
     """
-    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition, "remembered": REMEMBERED_WITH_TEXTS})
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = kept_pairs(shared.value)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain, count
 
 import numpy as np
@@ -24,6 +25,8 @@ GROWTH = 14
 TOLD = 16
 #: Members of a signature group that are compared in one task; larger groups are cut into blocks.
 BLOCK = 16_384
+#: Signatures take several times the room of the texts, so they are shuffled in this many shares, one after another.
+SHARES = 2
 
 
 class Sets:
@@ -114,18 +117,26 @@ def part_signatures(sets: Sets, similarity: int) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(found), np.concatenate(holders)
 
 
-def _candidates(documents: DataFrame, size: int, similarity: int) -> DataFrame:
-    """Links key, owner, head between set identities that share a signature, with the size of both."""
+def _candidates(documents: DataFrame, size: int, similarity: int, share: int) -> DataFrame:
+    """Links key, owner, head between set identities that share a signature of this share, with the size of both."""
 
     def keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sets = Sets(batch.column("text"), size)
         value, row = part_signatures(sets, similarity)
+        # the high bits: the low ones choose the partition
+        chosen = (value >> np.uint64(32)) % np.uint64(SHARES) == share
+        value, row = value[chosen], row[chosen]
         return value, sets.identity[row], sets.sizes[row].astype(np.int32)
 
     links = linked_by_key(documents.select("text"), keys, text_slices)
     return links.selectExpr("key", "owner", "place owner_size", "head", "head_place head_size")
 
 
+def _all_candidates(documents: DataFrame, size: int, similarity: int) -> DataFrame:
+    """The candidates of every share. Each share's shuffle files are gone before the next one writes its own."""
+    return reduce(DataFrame.union, [stored(_candidates(documents, size, similarity, share), "signatures") for share in range(SHARES)])
+
+
 def _sizes_fit(one: str, other: str, similarity: int) -> Column:
     return F.least(one, other) * 100 >= F.greatest(one, other) * similarity
 
@@ -256,7 +267,7 @@ def jaccard_components(documents: DataFrame, size: int = 4, similarity: int = 85
     compared too, so no link between different texts is lost.
     """
     documents = id_and_text(documents)
-    candidates = stored(_candidates(documents, size, similarity), "signatures")
+    candidates = _all_candidates(documents, size, similarity)
     sets = stored(_wanted_sets(documents, size, Sieve(candidates.select("owner").union(candidates.select("head")))), "sets")
     stars = candidates.where(_sizes_fit("owner_size", "head_size", similarity)).select(F.col("owner").alias("a"), F.col("head").alias("b")).distinct()
     links = stored(_similar(stars, sets, similarity), "links")
