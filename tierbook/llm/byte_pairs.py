@@ -24,11 +24,17 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 REMEMBERED = 500_000
 #: The same where ids and texts of a slice need memory beside them.
 REMEMBERED_WITH_TEXTS = 100_000
+#: Bytes of text encoded at a time: what lies beside the texts stays small enough for a processor's cache.
+ENCODED_BYTES = 500_000
 _PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: The same cuts for texts up to U+024F, with the character classes written out: twice as fast.
 _LETTERS, _DIGITS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
 _LATIN_PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_DIGITS}]+| ?[^{_SPACES}{_LETTERS}{_DIGITS}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 _BEYOND_LATIN = re.compile("[^\0-ɏ]")
+#: Pieces of up to so many bytes are merged together with others of their width, so many at a time; longer ones alone.
+_WIDTHS, _TOGETHER = (6, 9, 13, 20, 32), 8_192
+#: No pair of symbols, and no rank.
+_NEVER = np.iinfo(np.int64).max
 #: Stands for letters and digits younger than the vocabulary's character tables, which count as signs there.
 _UNASSIGNED = "͸"
 
@@ -40,6 +46,18 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class _Numbers(dict):
+    """Numbers pieces in the order in which they are first asked for, and lists the new ones."""
+
+    def __init__(self) -> None:
+        self.fresh: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        self.fresh.append(piece)
+        self[piece] = number = len(self)
+        return number
+
+
 class BytePairs:
     """Encodes and decodes texts. A worker keeps its copy, and so the pieces it remembers, from task to task."""
 
@@ -53,6 +71,11 @@ class BytePairs:
         for rank, merge in enumerate(described["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             self.merges[vocabulary[left], vocabulary[right]] = (rank, vocabulary[left + right])
+        self.singles = np.array(self.single, np.int64)
+        pairs = np.array([(left << 32 | right, rank, joined) for (left, right), (rank, joined) in self.merges.items()], np.int64).reshape(-1, 3)
+        # the last entry is no pair, and takes all that are not found
+        pairs = np.r_[pairs[np.argsort(pairs[:, 0])], [[_NEVER, _NEVER, -1]]]
+        self.pair, self.rank, self.joined = np.ascontiguousarray(pairs.T)
         self.added = {token["content"]: token["id"] for token in described.get("added_tokens", [])}
         self.strings = {number: bytes(back[ord(c)] for c in string) for string, number in vocabulary.items()}
         self.strings |= {number: content.encode() for content, number in self.added.items()}
@@ -62,7 +85,7 @@ class BytePairs:
 
     def forget(self) -> None:
         """Clears the remembered pieces: numbers by piece, and the ids of each number in one flat list."""
-        self.number: dict[str, int] = {}
+        self.number = _Numbers()
         self.flat = array("i")
         self.ends = array("q", [0])
 
@@ -93,6 +116,40 @@ class BytePairs:
                 heapq.heappush(queue, (*found, h, symbols[h], joined))
         return [symbol for symbol in symbols if symbol >= 0]
 
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Where the merge of each two neighbours stands in `pair`; its last entry where there is none."""
+        wanted = np.where((left >= 0) & (right >= 0), left << 32 | right, _NEVER)
+        at = np.searchsorted(self.pair, wanted)
+        return np.where(self.pair[at] == wanted, at, len(self.pair) - 1)
+
+    def merge_together(self, pieces: list[bytes]) -> np.ndarray:
+        """Does what `merge` does for many short pieces at once: a row of symbols for each, filled up with -1.
+
+        Every round makes the next merge of all pieces that still have one.
+        """
+        width = max(map(len, pieces))
+        symbols = self.singles[np.frombuffer(b"".join([piece.ljust(width) for piece in pieces]), np.uint8).reshape(-1, width)]
+        column = np.arange(width)
+        symbols[column >= np.array([len(piece) for piece in pieces])[:, None]] = -1
+        done, rows = symbols.copy(), np.arange(len(pieces))
+        symbols = np.pad(symbols, ((0, 0), (1, 1)), constant_values=-1)  # every symbol has two neighbours
+        found = self.find(symbols[:, :-1], symbols[:, 1:])
+        while len(rows):
+            ranks = self.rank[found]
+            at = ranks.argmin(axis=1)
+            open_ = ranks[np.arange(len(rows)), at] < _NEVER
+            done[rows[~open_]] = symbols[~open_, 1:-1]
+            rows, symbols, found, at = rows[open_], symbols[open_], found[open_], at[open_]
+            each = np.arange(len(rows))
+            joined = self.joined[found[each, at]]
+            # the right one of the two goes, and all after it move up
+            symbols[:, :-1] = np.where(np.arange(width + 1) > at[:, None], symbols[:, 1:], symbols[:, :-1])
+            found[:, :-1] = np.where(np.arange(width) > at[:, None], found[:, 1:], found[:, :-1])
+            symbols[each, at] = joined
+            found[each, at - 1] = self.find(symbols[each, at - 1], joined)
+            found[each, at] = self.find(joined, symbols[each, at + 1])
+        return done
+
     def pieces(self, text: str) -> list[str]:
         """Cuts a text where no merge may cross; special tokens stand alone."""
         if self.special and any(content in text for content in self.added):
@@ -106,21 +163,42 @@ class BytePairs:
             return [text[m.start() : m.end()] for m in _PIECES.finditer(text.translate(young))]
         return _PIECES.findall(text)
 
-    def learn(self, piece: str) -> int:
-        self.flat.extend([self.added[piece]] if piece in self.added else self.merge(piece.encode()))
-        self.ends.append(len(self.flat))
-        self.number[piece] = number = len(self.number)
-        return number
+    def learn(self, fresh: list[str]) -> None:
+        """Appends the ids of new pieces to those remembered."""
+        coded = [piece.encode() for piece in fresh]
+        sizes = np.array([0 if piece in self.added else len(code) for piece, code in zip(fresh, coded, strict=True)])
+        counts, parts = np.zeros(len(fresh), np.int64), []
+        for low, high in zip((0, *_WIDTHS), _WIDTHS):
+            chosen = np.flatnonzero((sizes > low) & (sizes <= high))
+            for at in range(0, len(chosen), _TOGETHER):
+                rows = chosen[at : at + _TOGETHER]
+                symbols = self.merge_together([coded[i] for i in rows.tolist()])
+                counts[rows] = (symbols >= 0).sum(axis=1)
+                parts.append((rows, symbols[symbols >= 0]))
+        for i in np.flatnonzero((sizes == 0) | (sizes > _WIDTHS[-1])).tolist():
+            ids = np.array([self.added[fresh[i]]] if fresh[i] in self.added else self.merge(coded[i]), np.int64)
+            counts[i] = len(ids)
+            parts.append((np.array([i]), ids))
+        ends = np.cumsum(counts)
+        flat = np.empty(int(counts.sum()), np.int32)
+        for rows, ids in parts:
+            own = counts[rows]
+            flat[np.arange(len(ids)) + np.repeat((ends - counts)[rows] - (np.cumsum(own) - own), own)] = ids
+        self.ends.frombytes((ends + self.ends[-1]).tobytes())
+        self.flat.frombytes(flat.tobytes())
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids begin and end."""
         if len(self.number) > self.remembered:
             self.forget()
-        numbers, counts, get = [], [0], self.number.get
+        numbers, counts, number_of = array("q"), [0], self.number.__getitem__
         for text in texts:
-            numbers += [found if (found := get(piece)) is not None else self.learn(piece) for piece in self.pieces(text)]
+            numbers.extend(map(number_of, self.pieces(text)))
             counts.append(len(numbers))
-        number, ends, flat = np.array(numbers, np.int64), np.frombuffer(self.ends, np.int64), np.frombuffer(self.flat, np.int32)
+        if self.number.fresh:
+            self.learn(self.number.fresh)
+            self.number.fresh = []
+        number, ends, flat = np.frombuffer(numbers, np.int64), np.frombuffer(self.ends, np.int64), np.frombuffer(self.flat, np.int32)
         lengths = (ends[1:] - ends[:-1])[number] if len(number) else number
         bounds = np.r_[0, np.cumsum(lengths)]
         at = np.arange(bounds[-1]) + np.repeat(ends[number] - bounds[:-1], lengths)
@@ -150,7 +228,7 @@ def encode_texts(documents: DataFrame, definition: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = kept_pairs(shared.value)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, ENCODED_BYTES):
             ids, bounds = pairs.encode(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))], names=["doc_id", "ids"])
 
@@ -184,7 +262,7 @@ def encoding_digests(documents: DataFrame, definition: str) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = kept_pairs(shared.value)
         decimal = {number: str(number) for number in pairs.strings}
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, ENCODED_BYTES):
             ids, bounds = pairs.encode(batch.column("text").to_pylist())
             ids, bounds, found = ids.tolist(), bounds.tolist(), []
             for begin, end in zip(bounds[:-1], bounds[1:], strict=True):

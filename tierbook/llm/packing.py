@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from tierbook.llm.byte_pairs import kept_pairs, read_definition
+from tierbook.llm.byte_pairs import ENCODED_BYTES, kept_pairs, read_definition
 from tierbook.llm.tables import id_and_text, read_table
 from tierbook.llm.words import text_slices
 
@@ -164,7 +164,7 @@ def pack_documents(documents: DataFrame, definition: str, window: int = WINDOW,
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, waiting, tokens = kept_pairs(shared.value), [], 0
         sequence = TaskContext.get().partitionId() << 40
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, ENCODED_BYTES):
             ids, bounds = pairs.encode(batch.column("text").to_pylist())
             closed = np.full(len(ids) + len(batch), END, "<u4")
             closed[np.arange(len(ids)) + np.repeat(np.arange(len(batch)), np.diff(bounds))] = ids
