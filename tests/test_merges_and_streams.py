@@ -334,3 +334,19 @@ def test_alerts_from_buckets_equal_those_from_the_snapshot(spark, tmp_path, monk
         alerts.append(rows_of(feed_streams.read_state(spark, store, feed_streams.ALERTS)))
     assert alerts[0] and alerts[0] == alerts[1]
     assert spark.read.format("statestore").load(str(tmp_path / "cp-state")).count() <= 3
+
+
+def test_many_records_take_few_state_steps(spark, tmp_path, monkeypatch):
+    """Every step has a cost of its own, so small batches must not be spread over hundreds of them."""
+    from pyspark.errors import StreamingQueryException
+
+    landing, store, checkpoint = (str(tmp_path / name) for name in ("landing", "store", "cp"))
+    rows = _many_deliveries(range(100_000))
+    _land_feed(spark, rows, landing, "s0")
+    feed_streams.run_feed_state(spark, f"{landing}/s*", store, checkpoint, (feed_streams.TIERS,), partitions=2)
+    assert spark.read.format("statestore").load(checkpoint).count() <= 128
+    # state kept in another number of buckets is refused, not misread
+    monkeypatch.setattr(feed_streams, "BUCKETS", 3)
+    _land_feed(spark, rows, landing, "s1")
+    with pytest.raises(StreamingQueryException, match="use a new store and checkpoint"):
+        feed_streams.run_feed_state(spark, f"{landing}/s*", store, checkpoint, (feed_streams.TIERS,), partitions=2)
