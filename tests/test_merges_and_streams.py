@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -323,6 +324,17 @@ def test_state_holds_many_records_in_few_buckets(spark, tmp_path, monkeypatch, t
     assert spark.read.format("statestore").load(checkpoint).count() <= 4
 
 
+def test_deliveries_reach_the_state_step_as_few_rows():
+    """Single rows cost the state step more than its own work, so a slice of deliveries is one row for each bucket."""
+    ids = range(1000)
+    batches = pa.table({"bucket": [i % 3 for i in ids], "activity_id": ids}).to_batches(max_chunksize=10)
+    for slice_rows, expected in ((250_000, 3), (500, 6)):
+        packed = pa.Table.from_batches(feed_streams._bucket_packer(slice_rows)(iter(batches)))
+        assert packed.num_rows == expected
+        found = {(row["bucket"], i) for row in packed.to_pylist() for i in pa.ipc.open_stream(row["deliveries"]).read_all()["activity_id"].to_pylist()}
+        assert found == {(i % 3, i) for i in ids}
+
+
 def test_alerts_from_buckets_equal_those_from_the_snapshot(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(feed_streams, "BUCKETS", 3)
     rows, landing, alerts = _many_deliveries(range(150)), str(tmp_path / "landing"), []
