@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
+from tierbook import sources
+from tierbook.operators import ledger
 from tierbook.plans import exports
 from tierbook.plans.jobs import ingest_activity_lines_job, read_typed_activity
 
@@ -20,3 +24,20 @@ def test_later_files_are_added_without_moving_lines(spark, tmp_path):
     for upto in (1, 3, 3):
         ingest_activity_lines_job(spark, lines.limit(upto), table, quarantine)
     assert sorted((r.file_name, r.line_no) for r in read_typed_activity(spark, table).collect()) == [("f1", 1), ("f2", 1), ("f2", 2)]
+
+
+def test_lines_of_new_files_are_read_once(spark, sf0001):
+    known = spark.createDataFrame([("f1",)], "file_name string")
+    plan = ledger.lines_of_new_files(sources.activity_lines(spark, sf0001), known)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1
+
+
+@pytest.mark.parametrize("few", [100, 1, 0])
+@pytest.mark.parametrize("known", [[], ["f1", None], ["f1", "f1", "f2", "f3"]])
+def test_lines_of_new_files_for_any_number_of_files(spark, monkeypatch, few, known):
+    """Repeated lines stay, lines without a file name do not."""
+    monkeypatch.setattr(ledger, "FEW_FILES", few)
+    rows = [("f1", "a"), ("f2", "b"), ("f2", "b"), ("f3", None), (None, "c")]
+    lines = spark.createDataFrame(rows, "file_name string, line string")
+    found = ledger.lines_of_new_files(lines, spark.createDataFrame([(name,) for name in known], "file_name string"))
+    assert sorted(map(tuple, found.collect()), key=str) == [row for row in rows if row[0] and row[0] not in known]

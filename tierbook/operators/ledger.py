@@ -29,12 +29,16 @@ FEW_FILES = 100_000
 
 
 def lines_of_new_files(lines: DataFrame, known: DataFrame) -> DataFrame:
-    """Lines of the files that `known` (file_name) does not list.
+    """Lines of the files that `known` (file_name) does not list; lines without a file name are left out.
 
-    Only the distinct names are compared. The lines stay where they are read, unless
-    there are more new files than every task can be told of.
+    Every task is told the known names, so the lines are read once and stay where they
+    are. Only with more known files than that allows are the distinct names of the
+    lines compared first.
     """
-    new = lines.select("file_name").distinct().join(known.select("file_name"), "file_name", "left_anti")
+    names = known.select("file_name")
+    if names.limit(FEW_FILES + 1).count() <= FEW_FILES:
+        return lines.where(F.col("file_name").isNotNull()).join(F.broadcast(names), "file_name", "left_anti").select(*lines.columns)
+    new = lines.select("file_name").distinct().join(names, "file_name", "left_anti")
     few = new.limit(FEW_FILES + 1).count() <= FEW_FILES
     return lines.join(F.broadcast(new) if few else new, "file_name", "left_semi").select(*lines.columns)
 
