@@ -6,7 +6,7 @@ import pytest
 
 from tierbook import sources
 from tierbook.operators import ledger
-from tierbook.plans import exports
+from tierbook.plans import exports, matching
 from tierbook.plans.jobs import ingest_activity_lines_job, read_typed_activity
 
 
@@ -41,3 +41,20 @@ def test_lines_of_new_files_for_any_number_of_files(spark, monkeypatch, few, kno
     lines = spark.createDataFrame(rows, "file_name string, line string")
     found = ledger.lines_of_new_files(lines, spark.createDataFrame([(name,) for name in known], "file_name string"))
     assert sorted(map(tuple, found.collect()), key=str) == [row for row in rows if row[0] and row[0] not in known]
+
+
+def test_repeated_files_are_found_without_reading_the_lines_again(spark, sf0001):
+    lines = sources.activity_lines(spark, sf0001)
+    assert matching.shared_lines(lines)._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    assert not set(matching.build_repeated_files(lines).inputFiles()) & set(lines.inputFiles())
+
+
+def test_repeated_files_with_odd_rows(spark):
+    """Files and lines without a value, lines repeated within a file, and a line that all files have."""
+    line = "{},2024,1,0,0,0,0,1,1,x"
+    one, two, common = line.format(1), line.format(2), line.format("all")
+    rows = [("f1", one), ("f1", one), ("f1", common), ("f2", one), ("f2", common), ("f2", None), ("f3", two), ("f3", common), (None, one), (None, common)]
+    found = matching.build_repeated_files(spark.createDataFrame(rows, "file_name string, line string"))
+    assert sorted(map(tuple, found.collect())) == [("f1", "f2", 2, 2, 1.0), ("f2", "f1", 2, 2, 1.0)]
+    nothing = matching.build_repeated_files(spark.createDataFrame([], "file_name string, line string"))
+    assert nothing.columns == found.columns and nothing.isEmpty()

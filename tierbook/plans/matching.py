Repeated files: lines that several files have are found once and kept

Symptom: repeated_export_files shuffled 290 MB and read 749 MB of shuffled data for 49 MB of input.
Evidence: The lines were parsed in two scans. The digests of all lines were shuffled four times and read again for every use, although only the lines that several files have (274,457 of 3.07 million) can lead to a pair.
Fix: The files of a line are counted in place after one shuffle by digest. The shared lines, and the number of each file's other lines, are written to the work folder once; all later steps read that table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1018 -> 573 s, shuffle 3.29 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.71 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 671 -> 436 MB; at 6 GB of input CPU 4824 -> 2546 s, shuffle 20.66 -> 14.35 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 5.56 GB, longest task 37 -> 48 s, peak JVM execution memory of a task 738 -> 571 MB; with hot keys, at 1 GB of input CPU 1060 -> 614 s, shuffle 3.29 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.71 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 671 -> 436 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierbook import sources
 from tierbook.functions.text import field
 from tierbook.operators.ledger import FIELDS, kept_ledger_lines
+from tierbook.session import fresh_folder
 
 #: Percentage of a file's lines that another file must have.
 REPEATED_PCT = 80
@@ -40,6 +41,20 @@ def match_orphan_ids(spark: SparkSession, folder: str) -> DataFrame:
     return match_ids(exported.distinct().union(fed.distinct()), sources.members(spark, folder))
 
 
+def shared_lines(lines: DataFrame) -> DataFrame:
+    """The kept lines of every file that other files also have, and how many it has besides.
+
+    Columns: file_name; a and b, a 128-bit digest of the line; files, the number of files
+    that have it; lines. All lines that only one file has are one row of that file,
+    without a digest. Repeats of a line within a file count once.
+    """
+    kept = lines.where(F.col("file_name").isNotNull()).transform(kept_ledger_lines)
+    kept = kept.select("file_name", F.xxhash64("line").alias("a"), F.xxhash64(F.lit("second"), "line").alias("b")).distinct()
+    held = kept.withColumn("files", F.count(F.lit(1)).over(Window.partitionBy("a", "b")))
+    digest = [F.when(F.col("files") > 1, F.col(half)).alias(half) for half in ("a", "b")]
+    return held.groupBy("file_name", *digest, "files").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def build_repeated_files(lines: DataFrame, share_pct: int = REPEATED_PCT) -> DataFrame:
     """Ordered pairs of files where at least `share_pct` percent of the first one's lines stand in the second.
 
@@ -48,20 +63,23 @@ def build_repeated_files(lines: DataFrame, share_pct: int = REPEATED_PCT) -> Dat
     a single file find nobody, so a file with too many of them drops out before
     any pair is formed, and lines that very many files share form no pairs at all
     unless those files repeat each other.
+
+    The shared lines are written to the work folder once, since every later step
+    needs them and they are few unless most files repeat others.
     """
-    kept = lines.transform(kept_ledger_lines).select("file_name", F.xxhash64("line").alias("a"), F.xxhash64(F.lit("second"), "line").alias("b")).distinct()
-    held = kept.groupBy("a", "b").agg(F.count(F.lit(1)).alias("files")).where("files > 1")
-    sizes = kept.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
-    shared = kept.join(held, ["a", "b"])
-    rank = F.row_number().over(Window.partitionBy("file_name").orderBy("files", "a", "b"))
-    own = F.count(F.lit(1)).over(Window.partitionBy("file_name"))
+    found, path = shared_lines(lines), fresh_folder(lines.sparkSession, "shared-lines")
+    found.write.parquet(path)
+    found = lines.sparkSession.read.schema(found.schema).parquet(path)
+    shared = found.where("files > 1").select("file_name", "a", "b", "files")
     # of a file's lines, at most lines - needed may be missing elsewhere; those of no other file are missing for certain
     needed = F.ceil(F.col("lines") * share_pct / 100)
-    probes = shared.withColumns({"rank": rank, "shared": own}).join(sizes, "file_name").where(F.col("rank") <= F.col("shared") - needed + 1)
+    sizes = found.groupBy("file_name").agg(F.sum("lines").alias("lines"), F.count_if(F.col("files") > 1).alias("shared"))
+    rank = F.row_number().over(Window.partitionBy("file_name").orderBy("files", "a", "b"))
+    probes = shared.join(sizes.where(F.col("shared") >= needed), "file_name").withColumn("rank", rank).where(F.col("rank") <= F.col("shared") - needed + 1)
     other = shared.select("a", "b", F.col("file_name").alias("repeated_file"))
-    pairs = probes.join(other, ["a", "b"]).where("file_name != repeated_file").select("file_name", "repeated_file").distinct()
+    pairs = probes.join(other, ["a", "b"]).where("file_name != repeated_file").select("file_name", "repeated_file", "lines").distinct()
     common = pairs.join(shared.select("file_name", "a", "b"), "file_name").join(other, ["repeated_file", "a", "b"])
-    counted = common.groupBy("file_name", "repeated_file").agg(F.count(F.lit(1)).alias("common_lines")).join(sizes, "file_name")
+    counted = common.groupBy("file_name", "repeated_file", "lines").agg(F.count(F.lit(1)).alias("common_lines"))
     return counted.where(F.col("common_lines") * 100 >= F.col("lines") * share_pct).select(
         "file_name", "repeated_file", "lines", "common_lines", (F.col("common_lines") / F.col("lines")).alias("share")
     )
