@@ -175,6 +175,36 @@ def test_export_stream_does_not_shuffle_lines_for_their_names(spark, tmp_path, m
     assert "BroadcastHashJoin" in written[0] and "SortMergeJoin" not in written[0]
 
 
+def test_export_stream_sums_points_in_one_step(spark, tmp_path, monkeypatch):
+    updater, plans = export_streams.ExportTotalsUpdater(str(tmp_path / "store")), []
+    # An export line made up for the test.
+    lines = spark.createDataFrame([("f1", "a,x,x,x,x,x,x,1.5,0")], "file_name string, line string")
+    updater(lines, 0)
+    monkeypatch.setattr(VersionedStore, "commit", lambda store, version, tables: plans.append(tables["totals"]._jdf.queryExecution().optimizedPlan().toString()))
+    updater(lines, 1)
+    assert plans[0].count("Aggregate [") == 1
+
+
+def test_export_stream_with_odd_rows(spark, tmp_path):
+    """Repeated lines count each time, an empty id is an id, and a batch without accepted lines changes no totals."""
+    store = str(tmp_path / "store")
+    updater = export_streams.ExportTotalsUpdater(store)
+    # Export lines made up for the test.
+    batches = [
+        [("f1", "a,x,x,x,x,x,x,1.5,1"), ("f1", "a,x,x,x,x,x,x,1.5,1"), ("f1", ",x,x,x,x,x,x,-0.5,0")],
+        [("f2", "Customer"), ("f2", "short"), ("f3", None), ("f3", "a,x,x,x,x,x,x,,1")],
+        [("f1", "a,x,x,x,x,x,x,1.5,1"), ("f4", "a,x,x,x,x,x,x,-9,0"), ("f4", "b,x,x,x,x,x,x,0,2")],
+    ]
+    found = []
+    for number, rows in enumerate(batches):
+        updater(spark.createDataFrame(rows, "file_name string, line string"), number)
+        found.append(sorted(map(tuple, export_streams.read_export_state(spark, store).collect())))
+    assert found == [[("", 0, 0), ("a", 4, 2)]] * 2 + [[("", 0, 0), ("a", -5, 2), ("b", 0, 2)]]
+    bad = export_streams.read_export_state(spark, store, "quarantine").collect()
+    assert sorted(map(tuple, bad), key=str) == [("f3", "a,x,x,x,x,x,x,,1", "bad_number", 1), ("f3", None, "bad_number", 1)]
+    assert sorted(r.file_name for r in export_streams.read_export_state(spark, store, "files").collect()) == ["f1", "f2", "f3", "f4"]
+
+
 def test_export_stream_quarantines_and_counts_files_once(spark, tmp_path):
     landing, store, checkpoint = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "cp")
     os.makedirs(landing)

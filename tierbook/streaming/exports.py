@@ -64,16 +64,11 @@ class ExportTotalsUpdater:
         fresh = batch.join(F.broadcast(merged_files.select("file_name")), "file_name", "left_anti")
         classified = fresh.transform(classify_ledger_lines).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            sums = (
-                classified.where(F.col("status") == ACCEPTED)
-                .select("line")
-                .transform(rounded_ledger_lines)
-                .groupBy("customer_id")
-                .agg(F.sum("accumulated").alias("accumulated"), F.sum("redeemed").alias("redeemed"))
-            )
+            added = classified.where(F.col("status") == ACCEPTED).select("line").transform(rounded_ledger_lines)
+            # stored totals and new lines are summed in one step, with one shuffle
             totals = (
                 store.read("totals", TOTALS_SCHEMA, latest)
-                .unionByName(sums)
+                .unionByName(added)
                 .groupBy("customer_id")
                 .agg(F.sum("accumulated").cast("bigint").alias("accumulated"), F.sum("redeemed").cast("bigint").alias("redeemed"))
             )
